@@ -22,6 +22,12 @@ WHITE_SPACE = (
 # an optional exponent; applied after white space is trimmed.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same white space as single characters, for ``btrim``.
+WHITE_SPACE_CHARS = "".join(
+    chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 MONEY = "decimal(38,6)"
 
 # Label that stands in for a missing brand, model or entry type.
@@ -38,7 +44,7 @@ def col_of(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_numeric(c: str | Column) -> Column:

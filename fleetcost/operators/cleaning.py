@@ -22,13 +22,26 @@ CLEAN_COLUMNS = [
 ]
 
 
-def drop_resent_copies(raw: DataFrame) -> DataFrame:
+def spread_by_row(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw lines by ``row_seq``.
+
+    This is the shuffle that removing re-sent copies needs anyway; doing it
+    first lets the text typing run on every reduce task rather than on
+    however few tasks the input files allow, and ``row_seq`` spreads evenly
+    however skewed plates or months are.
+    """
+    return raw.repartition("row_seq")
+
+
+def drop_resent_copies(lines: DataFrame) -> DataFrame:
     """Keep one line per ``row_seq``; the loader's re-sent lines are exact copies.
 
-    The shuffle is keyed by ``row_seq``, which is spread evenly no matter
-    how skewed plates or months are.
+    Because copies are equal in every column, a plain ``distinct`` removes
+    them as a hash aggregate (keeping one arbitrary row per ``row_seq``
+    would need a sort-based ``first``).  On lines already partitioned by
+    ``row_seq`` it adds no shuffle.
     """
-    return raw.dropDuplicates(["row_seq"])
+    return lines.distinct()
 
 
 def clean_columns() -> dict[str, Column]:
@@ -55,9 +68,11 @@ def clean_ledger(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     Unreadable amounts and values become 0 (negatives are kept as
     reversals), unreadable years null, missing labels ``Desconhecido``.
     """
-    lines = drop_resent_copies(raw) if dedupe else raw
     cols = clean_columns()
-    return lines.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    if not dedupe:
+        return raw.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    typed = spread_by_row(raw).select(*[cols[c].alias(c) for c in CLEAN_COLUMNS])
+    return drop_resent_copies(typed)
 
 
 def backfill_line_values(clean: DataFrame) -> DataFrame:
@@ -89,7 +104,8 @@ def validate_ledger(raw: DataFrame) -> DataFrame:
     Flagging removes nothing from the facts; it only lists lines for a
     quarantine table.
     """
-    lines = drop_resent_copies(raw)
+    lines = drop_resent_copies(spread_by_row(
+        raw.select("row_seq", "file_id", "month_label", "plate", "amount", "equip_value")))
     key = month_key("month_label")
     plate_trim = trim_ws("plate")
     value_trim = trim_ws("equip_value")

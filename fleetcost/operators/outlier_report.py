@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.operators import reports
-from fleetcost.operators.outliers import iqr_outliers
+from fleetcost.operators.outliers import iqr_outliers as _iqr_outliers
 
 # Minimum rows of a per-category group before its figures are checked.
 MIN_GROUP_ROWS = 4
@@ -44,11 +44,21 @@ def _shape(df: DataFrame, grafico: Column, cols: dict[str, Column]) -> DataFrame
     return df.select(*out)
 
 
+def iqr_outliers(df: DataFrame, value: str, keys: list[str] | None = None, min_group_size: int = 0) -> DataFrame:
+    """Interquartile check of a report table, whose groups are small by construction."""
+    return _iqr_outliers(df, value, keys, min_group_size=min_group_size, bounded_groups=True)
+
+
 def _per_fund(fmt: str) -> Column:
     return F.replace(F.lit(fmt), F.lit("{fund}"), F.col("fund"))
 
 
 def outlier_report(priced: DataFrame, order: list[str]) -> DataFrame:
+    """All chart checks over the priced facts.
+
+    The priced facts feed five report tables; callers should pass a
+    materialised (checkpointed) table so it is built once.
+    """
     totals = reports.tier_totals(priced)
     composition = reports.fund_composition(priced)
     top_models = reports.model_drilldown(priced, order)

@@ -49,16 +49,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
-                    broadcast_stats: bool | None = None) -> DataFrame:
+                    broadcast_stats: bool | None = None, bounded_groups: bool = False) -> DataFrame:
     """Per group: ``n`` and ``q0, q1, ...`` for ``probs``, linearly interpolated.
 
     Null and NaN values are dropped first.  Null keys form a group.  With
     no keys the single statistics row is broadcast; with keys the join is
     left to adaptive execution unless ``broadcast_stats`` says otherwise.
+
+    ``bounded_groups`` declares that every group is small by construction
+    (an aggregated report with one row per tier and month, say); the
+    quartiles are then taken in one exact ``percentile`` aggregate.
     """
     base, gkeys = _keyed(df, keys)
     x = base.select(*gkeys, F.col(value).cast("double").alias("_x")) \
         .filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    if bounded_groups:
+        agg = x.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_x", list(probs)).alias("_q"))
+        out = agg.select(*gkeys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+        return out if keys else out.drop("_all")
 
     band_probs = []
     for p in probs:
@@ -123,9 +131,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
 
 
 def iqr_fences(df: DataFrame, keys: list[str], value: str, k: float = IQR_MULTIPLIER,
-               min_group_size: int = 0) -> DataFrame:
+               min_group_size: int = 0, bounded_groups: bool = False) -> DataFrame:
     """Per group: ``n, q1, q3, outlier_lower, outlier_upper``; small groups skipped."""
-    q = exact_quantiles(df, keys, value, QUARTILES)
+    q = exact_quantiles(df, keys, value, QUARTILES, bounded_groups=bounded_groups)
     q = q.filter(F.col("n") >= min_group_size) if min_group_size else q
     iqr = F.col("q1") - F.col("q0")
     return q.select(
@@ -136,7 +144,7 @@ def iqr_fences(df: DataFrame, keys: list[str], value: str, k: float = IQR_MULTIP
 
 
 def iqr_outliers(df: DataFrame, value: str, keys: list[str] | None = None, k: float = IQR_MULTIPLIER,
-                 min_group_size: int = 0) -> DataFrame:
+                 min_group_size: int = 0, bounded_groups: bool = False) -> DataFrame:
     """Rows strictly outside their group's fences, with both fences.
 
     A missing value column gives no rows; non-numeric values never flag.
@@ -145,10 +153,10 @@ def iqr_outliers(df: DataFrame, value: str, keys: list[str] | None = None, k: fl
     if value not in df.columns:
         return df.withColumns({"outlier_lower": F.lit(None).cast("double"),
                                "outlier_upper": F.lit(None).cast("double")}).limit(0)
-    fences = iqr_fences(df, keys, value, k, min_group_size).drop("n", "q1", "q3")
+    fences = iqr_fences(df, keys, value, k, min_group_size, bounded_groups).drop("n", "q1", "q3")
     x = F.col(value).cast("double")
     if keys:
-        joined = join_null_safe(df, fences, keys)
+        joined = join_null_safe(df, fences, keys, broadcast=bounded_groups)
     else:
         # one fence row: broadcast it on a constant key
         one = F.broadcast(fences.withColumn("_all", F.lit(0)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.ages import AS_OF_YEAR
 from fleetcost.functions.months import billing_year
 from fleetcost.operators import cleaning, enrichment, tariffs
+from fleetcost.session import checkpoint_root
 from fleetcost.sources import registry, tables
 
 # Folder of the fleet's shared files, as the file listing names it.
@@ -136,3 +137,14 @@ class Fleet:
     def priced(self) -> DataFrame:
         """Repriced facts after the default filters."""
         return self.base.filter(self.default_filter())
+
+    @cached_property
+    def priced_checkpoint(self) -> DataFrame:
+        """The repriced facts written once to the checkpoint folder.
+
+        Jobs that build many reports from them read this copy instead of
+        re-running the whole load path per report; it also cuts lineage,
+        so a lost executor re-reads the checkpoint rather than the ledger.
+        """
+        checkpoint_root(self.spark)
+        return self.priced.checkpoint(eager=True)

@@ -343,18 +343,18 @@ def invoice_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Fleet(spark, tables_dir).priced.select("month", "plate", "current_payment")
+    rows = Fleet(spark, tables_dir).priced_checkpoint.select("month", "plate", "current_payment")
     return outliers.iqr_outliers(rows, "current_payment")
 
 
 def fact_payment_outliers_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Fleet(spark, tables_dir).priced.select("month", "tier", "plate", "current_payment")
+    rows = Fleet(spark, tables_dir).priced_checkpoint.select("month", "tier", "plate", "current_payment")
     return outliers.iqr_outliers(rows, "current_payment", ["month", "tier"], min_group_size=4)
 
 
 def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
-    return build_outlier_report(fleet.priced, fleet.tier_order)
+    return build_outlier_report(fleet.priced_checkpoint, fleet.tier_order)
 
 
 def approx_payment_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
