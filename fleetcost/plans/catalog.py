@@ -1,0 +1,67 @@
+"""Every named job of the library, by name, for the command line and tests."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetcost.plans import queries
+
+JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "ledger_clean": queries.ledger_clean,
+    "ledger_backfill_values": queries.ledger_backfill_values,
+    "ledger_validation": queries.ledger_validation,
+    "ledger_facts": queries.ledger_facts,
+    "value_source_audit": queries.value_source_audit,
+    "month_order": queries.month_order,
+    "registry_discovery": queries.registry_discovery,
+    "registry_conform": queries.registry_conform,
+    "registry_values": queries.registry_values,
+    "registry_years": queries.registry_years,
+    "registry_lookup": queries.registry_lookup,
+    "registry_source_status": queries.registry_source_status,
+    "registry_value_conflicts": queries.registry_value_conflicts,
+    "registry_reconciliation": queries.registry_reconciliation,
+    "plate_normalize": queries.plate_normalize,
+    "equipment_type_normalize": queries.equipment_type_normalize,
+    "month_sort_key": queries.month_sort_key,
+    "billing_year": queries.billing_year_of_labels,
+    "brand_model": queries.brand_model_labels,
+    "brl_number_parse": queries.brl_number_parse,
+    "tariff_validation": queries.tariff_validation,
+    "tier_assignment": queries.tier_assignment,
+    "reprice_facts": queries.reprice_facts,
+    "tier_totals": queries.tier_totals,
+    "monthly_tier_totals": queries.monthly_tier_totals,
+    "tier_share": queries.tier_share,
+    "tariff_comparison": queries.tariff_comparison,
+    "revenue_summary": queries.revenue_summary,
+    "monthly_revenue_impact": queries.monthly_revenue_impact,
+    "fund_revenue_impact": queries.fund_revenue_impact,
+    "detail_table": queries.detail_table,
+    "facet_values": queries.facet_values,
+    "filter_in_values": queries.filter_in_values,
+    "filter_not_in_values": queries.filter_not_in_values,
+    "filter_contains_values": queries.filter_contains_values,
+    "apply_filter_sets": queries.apply_filter_sets,
+    "filter_set_summary": queries.filter_set_summary,
+    "fund_composition": queries.fund_composition,
+    "report_labels": queries.report_labels,
+    "model_drilldown": queries.model_drilldown,
+    "model_drilldown_monthly": queries.model_drilldown_monthly,
+    "drilldown_options": queries.drilldown_options,
+    "vehicle_profile": queries.vehicle_profile,
+    "age_kpis": queries.age_kpis,
+    "age_distribution": queries.age_distribution,
+    "entry_type_spend": queries.entry_type_spend,
+    "entry_type_top3": queries.entry_type_top3,
+    "monthly_invoices": queries.monthly_invoices,
+    "invoice_amounts": queries.invoice_amounts,
+    "fact_payment_outliers": queries.fact_payment_outliers,
+    "fact_payment_outliers_grouped": queries.fact_payment_outliers_grouped,
+    "outlier_report": queries.outlier_report,
+    "approx_payment_quartiles": queries.approx_payment_quartiles,
+    "approx_fleet_kpis": queries.approx_fleet_kpis_query,
+    "approx_monthly_distinct_plates": queries.approx_monthly_distinct_plates,
+}
