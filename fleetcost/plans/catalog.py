@@ -64,4 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_payment_quartiles": queries.approx_payment_quartiles,
     "approx_fleet_kpis": queries.approx_fleet_kpis_query,
     "approx_monthly_distinct_plates": queries.approx_monthly_distinct_plates,
+    "priced_export": queries.priced_export,
+    "facts_upsert": queries.facts_upsert,
+    "registry_lookup_refresh": queries.registry_lookup_refresh,
 }

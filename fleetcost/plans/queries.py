@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost.functions.ages import base_year
 from fleetcost.functions.months import billing_year, month_key
 from fleetcost.functions.text import brand_model, normalize_equipment_type, normalize_plate, parse_brl
 from fleetcost.operators import cleaning, enrichment, filters, outliers, reports, tariffs
+from fleetcost.operators.incremental import FactsStore, LookupStore
 from fleetcost.operators.approx import approx_distinct_plates, approx_fleet_kpis, approx_quartiles
 from fleetcost.operators.outlier_report import outlier_report as build_outlier_report
 from fleetcost.plans.fleet import FACET_FIELDS, FILTER_FIELDS, Fleet
 from fleetcost.session import new_work_dir
-from fleetcost.sources import tables
+from fleetcost.sources import csv_files, tables
 
 
 # ---------------------------------------------------------------------------
@@ -368,3 +370,53 @@ def approx_fleet_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_monthly_distinct_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_plates(Fleet(spark, tables_dir).priced, ["month"])
 
+
+
+# ---------------------------------------------------------------------------
+# Export and incremental stores
+# ---------------------------------------------------------------------------
+
+# Delivery time that splits the ledger into a stored part and a merged part.
+FACTS_MERGE_CUT = "2025-07-01 00:00:00"
+# Modification time that splits the registries into a built part and a refresh.
+LOOKUP_REFRESH_CUT = "2025-01-01 00:00:00"
+
+
+def priced_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repriced facts written as the report's CSV export, read back from the files."""
+    fleet = Fleet(spark, tables_dir)
+    priced = fleet.priced.withColumns({
+        "fleet_year_base": base_year("model_year", "manuf_year"),
+        "brand_model": brand_model("brand", "model"),
+    })
+    path = new_work_dir(spark, "priced-export")
+    csv_files.export_priced_csv(priced, path)
+    return csv_files.read_priced_csv(spark, path)
+
+
+def facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the facts of lines delivered before the cut, then merge the later deliveries (twice,
+    the second time as a no-op); the stored table ends equal to a full rebuild."""
+    fleet = Fleet(spark, tables_dir)
+    store = FactsStore(spark, new_work_dir(spark, "facts-store"), fleet.lookup)
+    cut = F.to_timestamp(F.lit(FACTS_MERGE_CUT))
+    store.build(fleet.raw_ledger.filter(F.col("loaded_at") < cut))
+    late = fleet.raw_ledger.filter(F.col("loaded_at") >= cut)
+    store.merge(late)
+    store.merge(late)
+    return store.facts()
+
+
+def registry_lookup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the registry lookup from workbooks modified before the cut, then refresh it with
+    the new and changed ones (twice, the second time as a no-op)."""
+    fleet = Fleet(spark, tables_dir)
+    listing = fleet.files.join(fleet.discovered.select("file_id"), "file_id", "left_semi")
+    cut = F.to_timestamp(F.lit(LOOKUP_REFRESH_CUT))
+    store = LookupStore(spark, new_work_dir(spark, "lookup-store"))
+    early = listing.filter(F.col("modified_at") < cut)
+    store.build(early, fleet.conformed.join(early.select("file_id"), "file_id", "left_semi"))
+    for _ in range(2):
+        changed = store.changed_files(listing)
+        store.refresh(changed, fleet.conformed)
+    return store.lookup()

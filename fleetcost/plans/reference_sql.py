@@ -37,7 +37,8 @@ REFERENCE_QUERIES = [
     "filter_contains_values", "apply_filter_sets", "filter_set_summary", "fund_composition", "report_labels",
     "model_drilldown", "model_drilldown_monthly", "drilldown_options", "vehicle_profile", "age_kpis",
     "age_distribution", "entry_type_spend", "entry_type_top3", "monthly_invoices", "invoice_amounts",
-    "fact_payment_outliers", "fact_payment_outliers_grouped",
+    "fact_payment_outliers", "fact_payment_outliers_grouped", "facts_upsert", "registry_lookup_refresh",
+    "priced_export",
 ]
 
 
