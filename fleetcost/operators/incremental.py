@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcost.functions.ages import AS_OF_YEAR
 from fleetcost.operators import cleaning, enrichment
@@ -31,6 +32,27 @@ def plate_bucket(plate: str = "plate", buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(plate)), F.lit(buckets)).cast("int")
 
 
+_MONEY = T.DecimalType(38, 6)
+LINE_SCHEMA = T.StructType([
+    T.StructField("row_seq", T.LongType()), T.StructField("file_id", T.LongType()),
+    T.StructField("month", T.StringType()), T.StructField("plate", T.StringType()),
+    T.StructField("amount", _MONEY), T.StructField("equip_value", _MONEY),
+    T.StructField("equip_type", T.StringType()), T.StructField("brand", T.StringType()),
+    T.StructField("model", T.StringType()), T.StructField("manuf_year", T.DoubleType()),
+    T.StructField("model_year", T.DoubleType()), T.StructField("entry_type", T.StringType()),
+    T.StructField("fund", T.StringType()), T.StructField("bucket", T.IntegerType()),
+])
+FACT_SCHEMA = T.StructType([
+    T.StructField("month", T.StringType()), T.StructField("plate", T.StringType()),
+    T.StructField("current_payment", _MONEY), T.StructField("equip_value", _MONEY),
+    T.StructField("equip_type", T.StringType()), T.StructField("brand", T.StringType()),
+    T.StructField("model", T.StringType()), T.StructField("manuf_year", T.DoubleType()),
+    T.StructField("model_year", T.DoubleType()), T.StructField("entry_type", T.StringType()),
+    T.StructField("fund", T.StringType()), T.StructField("age", T.DoubleType()),
+    T.StructField("age_bucket", T.StringType()), T.StructField("bucket", T.IntegerType()),
+])
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
@@ -59,10 +81,17 @@ class FactsStore:
         return f"{self.path}/_staging/{what}-{uuid.uuid4().hex[:12]}"
 
     def lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.lines_path)
+        return self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
 
     def facts(self) -> DataFrame:
-        return self.spark.read.parquet(self.facts_path).select(*enrichment.FACT_COLUMNS)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(self.facts_path).select(*enrichment.FACT_COLUMNS)
+
+    def create(self) -> None:
+        """Start an empty store, for facts fed only by merges (a stream, say)."""
+        self.spark.createDataFrame([], LINE_SCHEMA).write.mode("errorifexists") \
+            .partitionBy("bucket").parquet(self.lines_path)
+        self.spark.createDataFrame([], FACT_SCHEMA).write.mode("errorifexists") \
+            .partitionBy("bucket").parquet(self.facts_path)
 
     def _facts_of(self, lines: DataFrame) -> DataFrame:
         facts = enrichment.build_facts(lines.drop("bucket"), self.lookup, self.as_of_year)
@@ -82,7 +111,7 @@ class FactsStore:
         fresh = incoming.join(stored.select("bucket", "row_seq"), ["bucket", "row_seq"], "left_anti")
         staged_new = self._staging("new-lines")
         fresh.write.parquet(staged_new)
-        fresh = self.spark.read.parquet(staged_new)
+        fresh = self.spark.read.schema(LINE_SCHEMA).parquet(staged_new)
         n_new = fresh.count()
         if n_new == 0:
             return 0
@@ -90,7 +119,7 @@ class FactsStore:
         merged = stored.join(F.broadcast(touched), "bucket", "left_semi").unionByName(fresh)
         staged_lines = self._staging("lines")
         merged.write.partitionBy("bucket").parquet(staged_lines)
-        lines = self.spark.read.parquet(staged_lines)
+        lines = self.spark.read.schema(LINE_SCHEMA).parquet(staged_lines)
         _overwrite_buckets(self._facts_of(lines), self.facts_path)
         _overwrite_buckets(lines, self.lines_path)
         return n_new
