@@ -67,4 +67,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "priced_export": queries.priced_export,
     "facts_upsert": queries.facts_upsert,
     "registry_lookup_refresh": queries.registry_lookup_refresh,
+    "equip_value_imputation": queries.equip_value_imputation,
+    "analysis_reports": queries.analysis_reports,
 }

@@ -15,7 +15,9 @@ from fleetcost.functions.ages import base_year
 from fleetcost.functions.months import billing_year, month_key
 from fleetcost.functions.text import brand_model, normalize_equipment_type, normalize_plate, parse_brl
 from fleetcost.operators import cleaning, enrichment, filters, outliers, reports, tariffs
+from fleetcost.operators.imputation import impute_values
 from fleetcost.operators.incremental import FactsStore, LookupStore
+from fleetcost.operators.report_run import write_reports
 from fleetcost.operators.approx import approx_distinct_plates, approx_fleet_kpis, approx_quartiles
 from fleetcost.operators.outlier_report import outlier_report as build_outlier_report
 from fleetcost.plans.fleet import FACET_FIELDS, FILTER_FIELDS, Fleet
@@ -420,3 +422,19 @@ def registry_lookup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         changed = store.changed_files(listing)
         store.refresh(changed, fleet.conformed)
     return store.lookup()
+
+
+# ---------------------------------------------------------------------------
+# Estimates and the full report run
+# ---------------------------------------------------------------------------
+
+def equip_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated market values for plates without one, learned from the valued fleet."""
+    return impute_values(Fleet(spark, tables_dir).facts)
+
+
+def analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every analysis report of the repriced facts; returns one row per written table."""
+    fleet = Fleet(spark, tables_dir)
+    return write_reports(spark, fleet.priced_checkpoint, fleet.base, fleet.tier_order,
+                         new_work_dir(spark, "analysis-reports"))
