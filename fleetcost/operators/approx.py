@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of distinct counts; 0.2 % keeps estimates
-# well inside a 2 % error bound.
-DISTINCT_RSD = 0.002
+# Relative standard deviation of distinct counts.  0.5 % puts a 2 % error
+# bound four standard errors out, with 2^16 registers (about 48 KiB) per
+# group buffer; counts below a few tens of thousands are near exact.
+DISTINCT_RSD = 0.005
 
 
 def approx_quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -16,6 +16,7 @@ def spark() -> SparkSession:
         .appName("fleetcost-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
     )
     for k, v in RECOMMENDED_CONF.items():
