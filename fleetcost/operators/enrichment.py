@@ -147,21 +147,30 @@ def registry_source_status(discovered: DataFrame, sheets: DataFrame, cells: Data
 # --------------------------------------------------------------------------
 
 def rollup_lines(clean: DataFrame) -> DataFrame:
-    """Per (month, plate), null months included: the aggregates the facts need."""
-    return clean.groupBy("month", "plate").agg(
+    """Per (month, plate), null months included: the aggregates the facts need.
+
+    The labels and both years of the group's first line (by ``row_seq``)
+    come from one ``min_by`` over a struct; only fund and the years need a
+    "first non-null" of their own.
+    """
+    first_line = F.min_by(
+        F.struct("equip_type", "brand", "model", "entry_type", "manuf_year", "model_year"), F.col("row_seq"))
+    agg = clean.groupBy("month", "plate").agg(
         F.sum("amount").alias("current_payment"),
         F.max("equip_value").alias("max_value"),
         F.min("equip_value").alias("min_value"),
-        F.min_by("equip_type", "row_seq").alias("equip_type"),
-        F.min_by("brand", "row_seq").alias("brand"),
-        F.min_by("model", "row_seq").alias("model"),
-        F.min_by("entry_type", "row_seq").alias("entry_type"),
+        first_line.alias("_first"),
         first_by_row("fund").alias("fund"),
-        F.min_by("manuf_year", "row_seq").alias("manuf_first"),
         first_by_row("manuf_year").alias("manuf_first_known"),
-        F.min_by("model_year", "row_seq").alias("model_first"),
         first_by_row("model_year").alias("model_first_known"),
     )
+    return agg.select(
+        "month", "plate", "current_payment", "max_value", "min_value",
+        F.col("_first.equip_type").alias("equip_type"), F.col("_first.brand").alias("brand"),
+        F.col("_first.model").alias("model"), F.col("_first.entry_type").alias("entry_type"), "fund",
+        F.col("_first.manuf_year").alias("manuf_first"), "manuf_first_known",
+        F.col("_first.model_year").alias("model_first"), "model_first_known",
+    )
 
 
 def _filled_year(first: str, first_known: str, registry: str) -> Column:

@@ -31,12 +31,8 @@ STANDING_TARIFF = "padrao"
 MAX_INLINE_TIERS = 256
 
 
-def validate_tariff(tiers: DataFrame) -> DataFrame:
-    """Parse and check tiers: reason, validity and the rank of valid tiers.
-
-    A tier needs a start, and an end (when given) not below it.  Gaps,
-    overlaps and one-point tiers are valid.
-    """
+def parse_tariff(tiers: DataFrame) -> DataFrame:
+    """Parsed tiers with their rejection reason (null when valid); no ranking, no shuffle."""
     start = parse_brl("start_text")
     end = parse_brl("end_text")
     label = trim_ws("label")
@@ -51,7 +47,17 @@ def validate_tariff(tiers: DataFrame) -> DataFrame:
         F.when(F.col("start").isNull(), F.lit("missing_start"))
         .when(F.col("end").isNotNull() & (F.col("end") < F.col("start")), F.lit("end_below_start"))
     )
-    checked = parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def validate_tariff(tiers: DataFrame) -> DataFrame:
+    """Parse and check tiers: reason, validity and the rank of valid tiers.
+
+    A tier needs a start, and an end (when given) not below it.  Gaps,
+    overlaps and one-point tiers are valid.  Valid tiers rank by start,
+    then entry position.
+    """
+    checked = parse_tariff(tiers)
     order = Window.partitionBy("tariff_id", "valid").orderBy("start", "pos")
     return checked.withColumn(
         "rank", F.when(F.col("valid"), F.row_number().over(order)).cast("int")
@@ -67,22 +73,24 @@ class Tier:
     fee: Decimal
 
 
-def load_tiers(validated: DataFrame, limit: int = MAX_INLINE_TIERS) -> dict[str, list[Tier]] | None:
-    """Valid tiers per tariff, in rank order, or None if there are too many.
+def load_tiers(tiers: DataFrame, limit: int = MAX_INLINE_TIERS) -> dict[str, list[Tier]] | None:
+    """Valid tiers per tariff in rank order (start, then position), or None if there are too many.
 
-    At most ``limit + 1`` rows ever reach the driver.
+    ``tiers`` is a parsed (or validated) tariff table.  At most ``limit + 1``
+    rows ever reach the driver, and ranking them there needs no shuffle.
     """
     rows = (
-        validated.filter("valid")
-        .select("tariff_id", "rank", "label", "start", "end", "fee")
+        tiers.filter("valid")
+        .select("tariff_id", "pos", "label", "start", "end", "fee")
         .limit(limit + 1)
         .collect()
     )
     if len(rows) > limit:
         return None
     out: dict[str, list[Tier]] = {}
-    for r in sorted(rows, key=lambda r: (r["tariff_id"], r["rank"])):
-        out.setdefault(r["tariff_id"], []).append(Tier(r["rank"], r["label"], r["start"], r["end"], r["fee"]))
+    for r in sorted(rows, key=lambda r: (r["tariff_id"], r["start"], r["pos"])):
+        ranked = out.setdefault(r["tariff_id"], [])
+        ranked.append(Tier(len(ranked) + 1, r["label"], r["start"], r["end"], r["fee"]))
     return out
 
 
@@ -153,16 +161,24 @@ def assign_tiers(facts: DataFrame, validated: DataFrame, value_col: str = "equip
     )
 
 
+# Most distinct tariffs the range-join path expands facts into.
+MAX_TARIFFS = 10_000
+
+
 def _price_by_join(facts: DataFrame, validated: DataFrame, value_col: str) -> DataFrame:
     """Range-join path for tariffs too long to inline.
 
     Facts get a row id, meet the tiers of every tariff whose range holds
     their value, and keep the lowest-ranked match; facts with no match, or
-    no usable value, get the fallback tiers.
+    no usable value, get the fallback tiers.  Each fact is expanded into
+    the tariffs (a short list read behind a cap) by a generator.
     """
-    tiers = validated.filter("valid").select(
+    rank = F.row_number().over(Window.partitionBy("tariff_id").orderBy("start", "pos"))
+    tiers = validated.filter("valid").withColumn("rank", rank).select(
         "tariff_id", "rank", F.col("label").alias("_label"), "start", "end", F.col("fee").alias("_fee"))
-    tariffs = tiers.select("tariff_id").distinct()
+    ids = [r[0] for r in tiers.select("tariff_id").distinct().limit(MAX_TARIFFS + 1).collect()]
+    if len(ids) > MAX_TARIFFS:
+        raise ValueError(f"more than {MAX_TARIFFS} tariffs")
     keyed = facts.withColumn("_fid", F.monotonically_increasing_id())
     v = F.col(value_col)
     matches = (
@@ -171,7 +187,7 @@ def _price_by_join(facts: DataFrame, validated: DataFrame, value_col: str) -> Da
         .groupBy("_fid", "tariff_id")
         .agg(F.min_by(F.struct("_label", "_fee"), "rank").alias("_m"))
     )
-    expanded = keyed.join(tariffs.hint("broadcast"), how="cross")
+    expanded = keyed.withColumn("tariff_id", F.explode(F.array(*[F.lit(t) for t in sorted(ids)])))
     out = expanded.join(matches, ["_fid", "tariff_id"], "left")
     zero = F.lit(0).cast(MONEY)
     return out.withColumns({

@@ -105,9 +105,13 @@ class Fleet:
     def validated_tariffs(self) -> DataFrame:
         return tariffs.validate_tariff(self.tiers)
 
+    @cached_property
+    def parsed_tariffs(self) -> DataFrame:
+        return tariffs.parse_tariff(self.tiers)
+
     @cached_property
     def standing_tiers(self) -> list[tariffs.Tier]:
-        loaded = tariffs.load_tiers(self.validated_tariffs.filter(F.col("tariff_id") == self.tariff_id))
+        loaded = tariffs.load_tiers(self.parsed_tariffs.filter(F.col("tariff_id") == self.tariff_id))
         return (loaded or {}).get(self.tariff_id, [])
 
     @cached_property
@@ -116,7 +120,7 @@ class Fleet:
 
     def price(self, facts: DataFrame) -> DataFrame:
         """Billing year, tier, fee and difference under the standing tariff."""
-        priced = tariffs.price(facts, self.validated_tariffs, self.tariff_id)
+        priced = tariffs.price(facts, self.parsed_tariffs, self.tariff_id)
         return priced.withColumns({
             "year": billing_year("month"),
             "difference": F.col("fee") - F.col("current_payment"),

@@ -86,13 +86,14 @@ def _resolve(headers_norm: Column, aliases: list[str]) -> Column:
 
 def resolve_sheet_columns(sheets: DataFrame) -> DataFrame:
     """Add ``plate_idx``, ``value_idx``, ``manuf_idx``, ``model_idx`` to sheets."""
-    norm = F.transform("headers", lambda h: F.lower(trim_ws(h)))
-    return sheets.withColumns({
+    with_norm = sheets.withColumn("_headers_norm", F.transform("headers", lambda h: F.lower(trim_ws(h))))
+    norm = F.col("_headers_norm")
+    return with_norm.withColumns({
         "plate_idx": _resolve(norm, PLATE_ALIASES),
         "value_idx": _resolve(norm, VALUE_ALIASES),
         "manuf_idx": _resolve(norm, MANUF_YEAR_ALIASES),
         "model_idx": _resolve(norm, MODEL_YEAR_ALIASES),
-    })
+    }).drop("_headers_norm")
 
 
 def conform_registry(discovered: DataFrame, sheets: DataFrame, cells: DataFrame) -> DataFrame:
