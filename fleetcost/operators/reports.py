@@ -195,21 +195,50 @@ def drilldown_options(priced: DataFrame, order: list[str], funds: list[str] = RE
     return tiers.unionByName(months).unionByName(all_months)
 
 
+def ordered_positions(df: DataFrame, group: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within ``group`` by ``order``, without a per-group window.
+
+    Rows are range-partitioned by (group, order) and checkpointed, so each
+    partition holds a fixed, sorted slice; rows are numbered inside their
+    partition, and each (partition, group) gets the count of its group's
+    rows in earlier partitions as an offset.  No task ever holds a whole
+    group, however large.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), *order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
+    numbered = ranged.withColumn("_local", local)
+    counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.withColumn("_offset", before).drop("_n")
+    # one row per (partition, group): bounded by partitions plus groups
+    return numbered.join(F.broadcast(offsets), ["_pid", group]) \
+        .withColumn("pos", (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_pid", "_local", "_offset")
+
+
 def facet_values(base: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Distinct non-null values per filterable field, in display order.
 
     ``fields`` maps a field name to its column.  Months sort by calendar,
-    years numerically, the rest by code point.
+    years numerically, the rest by code point.  The plate field grows with
+    the fleet, so positions are assigned by a distributed ranking.
     """
     stacked = base.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("field"), F.col(col).cast("string").alias("value"))
         for name, col in fields.items()
     ])).alias("f")).select("f.field", "f.value").filter(F.col("value").isNotNull()).distinct()
     key = month_key("value")
-    k1 = F.when(F.col("field") == "month", key["year"]).when(F.col("field") == "year", F.col("value").try_cast("bigint"))
-    k2 = F.when(F.col("field") == "month", key["month_no"])
-    order = Window.partitionBy("field").orderBy(k1.asc_nulls_last(), k2, F.col("value"))
-    return stacked.withColumn("pos", F.row_number().over(order).cast("int"))
+    keyed = stacked.withColumns({
+        "_k1": F.coalesce(F.when(F.col("field") == "month", key["year"])
+                          .when(F.col("field") == "year", F.col("value").try_cast("bigint")),
+                          F.lit(2 ** 62).cast("bigint")),
+        "_k2": F.coalesce(F.when(F.col("field") == "month", key["month_no"]), F.lit(0)),
+    })
+    ranked = ordered_positions(keyed, "field", [F.col("_k1"), F.col("_k2"), F.col("value")])
+    return ranked.select("field", "value", "pos")
 
 
 # --------------------------------------------------------------------------

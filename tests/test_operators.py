@@ -111,3 +111,17 @@ def test_distributed_quartiles_match_brute_force(spark):
         assert (q0, q1) == pytest.approx(brute_quartiles(xs), rel=1e-12, abs=1e-9)
     whole = outliers.exact_quantiles(df.filter(F.col("g") == "big"), [], "x").first()
     assert (whole.q0, whole.q1) == pytest.approx(brute_quartiles(groups["big"]), rel=1e-12)
+
+
+def test_ordered_positions_match_a_sort(spark):
+    from fleetcost.operators.reports import ordered_positions
+
+    rng = random.Random(3)
+    # one group far larger than the others, to span several partitions
+    rows = [("big", rng.randint(0, 10**6)) for _ in range(3000)] + [(g, rng.randint(0, 50)) for g in "abc" for _ in range(7)]
+    rows = list({r for r in rows})
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {(r.g, r.v): r.pos for r in ordered_positions(df, "g", [F.col("v")], partitions=6).collect()}
+    for g in {r[0] for r in rows}:
+        values = sorted(v for gg, v in rows if gg == g)
+        assert [got[(g, v)] for v in values] == list(range(1, len(values) + 1))
