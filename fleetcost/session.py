@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
@@ -71,6 +72,3 @@ def local_path(path: str) -> str:
     """Filesystem path of a ``file:`` URI, for the few local-only helpers."""
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
