@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.ages import AS_OF_YEAR
 from fleetcost.functions.months import billing_year
 from fleetcost.operators import cleaning, enrichment, tariffs
-from fleetcost.session import checkpoint_root
+from fleetcost.session import checkpointed
 from fleetcost.sources import registry, tables
 
 # Folder of the fleet's shared files, as the file listing names it.
@@ -150,5 +150,4 @@ class Fleet:
         re-running the whole load path per report; it also cuts lineage,
         so a lost executor re-reads the checkpoint rather than the ledger.
         """
-        checkpoint_root(self.spark)
-        return self.priced.checkpoint(eager=True)
+        return checkpointed(self.priced)

@@ -21,7 +21,7 @@ from fleetcost.operators.report_run import write_reports
 from fleetcost.operators.approx import approx_distinct_plates, approx_fleet_kpis, approx_quartiles
 from fleetcost.operators.outlier_report import outlier_report as build_outlier_report
 from fleetcost.plans.fleet import FACET_FIELDS, FILTER_FIELDS, Fleet
-from fleetcost.session import new_work_dir
+from fleetcost.session import checkpointed, new_work_dir
 from fleetcost.sources import csv_files, tables
 
 
@@ -347,12 +347,12 @@ def invoice_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Fleet(spark, tables_dir).priced_checkpoint.select("month", "plate", "current_payment")
-    return outliers.iqr_outliers(rows, "current_payment")
+    rows = Fleet(spark, tables_dir).priced.select("month", "plate", "current_payment")
+    return outliers.iqr_outliers(checkpointed(rows), "current_payment")
 
 
 def fact_payment_outliers_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = Fleet(spark, tables_dir).priced_checkpoint.select("month", "tier", "plate", "current_payment")
+    rows = checkpointed(Fleet(spark, tables_dir).priced.select("month", "tier", "plate", "current_payment"))
     return outliers.iqr_outliers(rows, "current_payment", ["month", "tier"], min_group_size=4)
 
 

@@ -7,18 +7,16 @@ in ``spark.checkpoint.dir``, which must be shared storage on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster keeps its own partition counts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
@@ -72,3 +70,14 @@ def local_path(path: str) -> str:
     """Filesystem path of a ``file:`` URI, for the few local-only helpers."""
     return path[len("file:"):] if path.startswith("file:") else path
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, lineage cut.
+
+    Used where a plan reads the same input several times (quantile passes,
+    many reports): later reads hit the checkpoint, and a lost executor
+    re-reads it instead of recomputing from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
