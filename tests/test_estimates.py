@@ -35,3 +35,32 @@ def test_sketch_counts_stay_within_two_percent(spark, data_root):
     for month, (n, p) in exact.items():
         n_est, p_est = est[month]
         assert n_est == n and p_est <= n and abs(p_est - p) <= 0.02 * p
+
+
+def test_sketch_quartiles_land_within_the_rank_error(spark, data_root):
+    priced = Fleet(spark, os.path.join(data_root, "sf0.01")).priced
+    est = {(r.month, r.tier): r for r in approx.approx_quartiles(priced, ["month", "tier"], "current_payment").collect()}
+    values = {}
+    for r in priced.select("month", "tier", "current_payment").collect():
+        values.setdefault((r.month, r.tier), []).append(r.current_payment)
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        row = est[key]
+        assert row.n_rows == n
+        for p, got in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            target = max(1, int(np.ceil(p * n)))
+            slack = max(1, 0.01 * n)
+            # ranks (1-based) the estimate occupies among the sorted values
+            ranks = [i + 1 for i, v in enumerate(vs) if v == got]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= slack
+
+
+def test_fleet_distinct_estimates(spark, data_root):
+    fleet = Fleet(spark, os.path.join(data_root, "sf0.01"))
+    kept = F.col("year").isNotNull()
+    est = approx.approx_fleet_kpis(fleet.base, kept).first()
+    exact = fleet.base.agg(F.count_distinct(F.when(kept, F.col("plate"))).alias("p"),
+                           F.count_distinct("plate").alias("b"), F.count_if(kept).alias("n")).first()
+    assert est.n_rows == exact.n
+    assert abs(est.plates - exact.p) <= 0.02 * exact.p and abs(est.plates_base - exact.b) <= 0.02 * exact.b
