@@ -125,3 +125,48 @@ def test_ordered_positions_match_a_sort(spark):
     for g in {r[0] for r in rows}:
         values = sorted(v for gg, v in rows if gg == g)
         assert [got[(g, v)] for v in values] == list(range(1, len(values) + 1))
+
+
+def test_outlier_report_matches_brute_force(spark, data_root):
+    import os
+
+    from fleetcost.operators import reports
+    from fleetcost.operators.outlier_report import outlier_report
+    from fleetcost.plans.fleet import Fleet
+
+    fleet = Fleet(spark, os.path.join(data_root, "sf0.01"))
+    priced = fleet.priced_checkpoint
+    got = outlier_report(priced, fleet.tier_order).collect()
+
+    def flagged(rows, value, group, min_size):
+        groups = {}
+        for r in rows:
+            if r[value] is not None:
+                groups.setdefault(tuple(r[g] for g in group), []).append(r)
+        out = set()
+        for members in groups.values():
+            if len(members) < min_size:
+                continue
+            xs = [float(m[value]) for m in members]
+            q1, q3 = brute_quartiles(xs)
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            out |= {tuple(m[c] for c in group) + (m[value],) for m in members if float(m[value]) < lo or float(m[value]) > hi}
+        return out
+
+    composition = reports.fund_composition(priced).collect()
+    expected = {
+        "pie": flagged(reports.tier_totals(priced).collect(), "n_rows", [], 0),
+        "counts": flagged(composition, "n_rows", ["fund", "tier"], 4),
+        "shares": flagged(composition, "pct", ["fund", "tier"], 4),
+        "top": flagged(reports.model_drilldown(priced, fleet.tier_order).collect(), "pct", ["fund"], 0),
+    }
+    by_chart = {
+        "pie": {(r["count"],) for r in got if r.grafico.startswith("Distribuição por Faixa")},
+        "counts": {(r.grafico.split(" — ")[0], r.equip_val_bucket, r["count"]) for r in got
+                   if r.grafico.endswith("Quantidade por Faixa e Mês")},
+        "shares": {(r.grafico.split(" — ")[0], r.equip_val_bucket, r.pct) for r in got
+                   if r.grafico.endswith("Composição por Faixa")},
+        "top": {(r.grafico.split(" — ")[0], r.pct) for r in got if r.grafico.endswith("Marcas/Equipamentos")},
+    }
+    for chart, rows in expected.items():
+        assert by_chart[chart] == rows, chart
