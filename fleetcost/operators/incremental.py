@@ -51,6 +51,12 @@ FACT_SCHEMA = T.StructType([
     T.StructField("fund", T.StringType()), T.StructField("age", T.DoubleType()),
     T.StructField("age_bucket", T.StringType()), T.StructField("bucket", T.IntegerType()),
 ])
+CONTRIBUTION_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("plate", T.StringType()),
+    T.StructField("equip_value", _MONEY), T.StructField("manuf_year", T.DoubleType()),
+    T.StructField("model_year", T.DoubleType()), T.StructField("has_value", T.BooleanType()),
+    T.StructField("has_years", T.BooleanType()), T.StructField("bucket", T.IntegerType()),
+])
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
@@ -152,7 +158,18 @@ class LookupStore:
         return f"{self.path}/files"
 
     def lookup(self) -> DataFrame:
-        return self.spark.read.parquet(self.lookup_path).select("plate", "equip_value", "manuf_year", "model_year")
+        return self.spark.read.parquet(self.lookup_path).filter(F.col("plate").isNotNull()) \
+            .select("plate", "equip_value", "manuf_year", "model_year")
+
+    @staticmethod
+    def _with_markers(df: DataFrame, touched: DataFrame) -> DataFrame:
+        """Add one null-plate row per touched bucket, so a bucket left without plates is
+        still rewritten (and emptied) by the dynamic partition overwrite."""
+        markers = touched.select(*[
+            F.col("bucket") if c == "bucket" else F.lit(None).cast(t).alias(c)
+            for c, t in df.dtypes
+        ])
+        return df.unionByName(markers)
 
     @staticmethod
     def contributions(conformed: DataFrame) -> DataFrame:
@@ -177,7 +194,7 @@ class LookupStore:
         files.select("file_id", "modified_at").write.mode("errorifexists").parquet(self.manifest_path)
         contrib = self.contributions(conformed).withColumn("bucket", plate_bucket("plate", self.buckets))
         contrib.write.mode("errorifexists").partitionBy("bucket").parquet(self.contributions_path)
-        stored = self.spark.read.parquet(self.contributions_path)
+        stored = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contributions_path)
         self._aggregate(stored).write.mode("errorifexists").partitionBy("bucket").parquet(self.lookup_path)
 
     def changed_files(self, files: DataFrame) -> DataFrame:
@@ -194,17 +211,21 @@ class LookupStore:
         if n == 0:
             return 0
         ids = changed.select("file_id")
-        stored = self.spark.read.parquet(self.contributions_path)
+        stored = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contributions_path) \
+            .filter(F.col("plate").isNotNull())
         new = self.contributions(conformed.join(ids, "file_id", "left_semi")) \
             .withColumn("bucket", plate_bucket("plate", self.buckets))
         old = stored.join(F.broadcast(ids), "file_id", "left_semi")
         touched = new.select("bucket").union(old.select("bucket")).distinct()
         kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(ids, "file_id", "left_anti")
         staged = f"{self.path}/_staging/contributions-{uuid.uuid4().hex[:12]}"
+        touched_ids = f"{self.path}/_staging/buckets-{uuid.uuid4().hex[:12]}"
+        touched.write.parquet(touched_ids)
+        touched = self.spark.read.parquet(touched_ids)
         kept.unionByName(new).write.partitionBy("bucket").parquet(staged)
-        buckets_now = self.spark.read.parquet(staged)
-        _overwrite_buckets(self._aggregate(buckets_now), self.lookup_path)
-        _overwrite_buckets(buckets_now, self.contributions_path)
+        buckets_now = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(staged)
+        _overwrite_buckets(self._with_markers(self._aggregate(buckets_now), touched), self.lookup_path)
+        _overwrite_buckets(self._with_markers(buckets_now, touched), self.contributions_path)
         manifest = self.spark.read.parquet(self.manifest_path).join(ids, "file_id", "left_anti").unionByName(changed)
         staged_manifest = f"{self.path}/_staging/manifest-{uuid.uuid4().hex[:12]}"
         manifest.write.parquet(staged_manifest)

@@ -170,3 +170,26 @@ def test_outlier_report_matches_brute_force(spark, data_root):
     }
     for chart, rows in expected.items():
         assert by_chart[chart] == rows, chart
+
+
+def test_lookup_refresh_empties_a_bucket_whose_plates_all_vanish(spark):
+    import datetime
+    import tempfile
+
+    from fleetcost.operators.incremental import LookupStore
+
+    # made-up registry rows: file 1 holds plate AAA, file 2 holds BBB; file 2 is then re-saved empty
+    conformed = spark.createDataFrame(
+        [(1, 1, 2, "AAA", "100", "2020", None), (2, 1, 2, "BBB", "200", None, "2021")],
+        "file_id bigint, sheet_no int, row_no int, plate_text string, value_text string, manuf_text string, "
+        "model_text string")
+    t0, t1 = datetime.datetime(2024, 1, 1), datetime.datetime(2025, 2, 1)
+    files = spark.createDataFrame([(1, t0), (2, t0)], "file_id bigint, modified_at timestamp")
+    store = LookupStore(spark, tempfile.mkdtemp(prefix="lookup-store-") + "/s", buckets=1024)
+    store.build(files, conformed)
+    assert {r.plate for r in store.lookup().collect()} == {"AAA", "BBB"}
+    listing = spark.createDataFrame([(1, t0), (2, t1)], "file_id bigint, modified_at timestamp")
+    changed = store.changed_files(listing)
+    assert store.refresh(changed, conformed.filter(F.col("file_id") == 1)) == 1
+    assert {r.plate for r in store.lookup().collect()} == {"AAA"}
+    assert store.refresh(store.changed_files(listing), conformed) == 0
