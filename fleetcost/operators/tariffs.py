@@ -163,15 +163,28 @@ def assign_tiers(facts: DataFrame, validated: DataFrame, value_col: str = "equip
 
 # Most distinct tariffs the range-join path expands facts into.
 MAX_TARIFFS = 10_000
+# Value buckets of the range-join path: eight per doubling of the value,
+# clamped to the range a decimal(38,6) can hold.
+BUCKETS_PER_DOUBLING = 8
+MIN_BUCKET, MAX_BUCKET = -8 * 24, 8 * 127
+
+
+def _value_bucket(v: Column) -> Column:
+    b = F.floor(F.log2(v.cast("double")) * BUCKETS_PER_DOUBLING)
+    return F.least(F.greatest(b, F.lit(MIN_BUCKET)), F.lit(MAX_BUCKET)).cast("int")
 
 
 def _price_by_join(facts: DataFrame, validated: DataFrame, value_col: str) -> DataFrame:
     """Range-join path for tariffs too long to inline.
 
-    Facts get a row id, meet the tiers of every tariff whose range holds
-    their value, and keep the lowest-ranked match; facts with no match, or
-    no usable value, get the fallback tiers.  Each fact is expanded into
-    the tariffs (a short list read behind a cap) by a generator.
+    Values and tiers meet on a log-scale value bucket: a tier is listed
+    under every bucket its range covers (at most a couple of thousand),
+    a positive value under exactly one, and ``log2`` is monotone, so every
+    matching tier shares the value's bucket.  The equi-join is followed by
+    the exact range test and the lowest-ranked match per fact and tariff.
+    Facts with no match, or no usable value, get the fallback tiers.  Each
+    fact is expanded into the tariffs (a short list read behind a cap) by
+    a generator.
     """
     rank = F.row_number().over(Window.partitionBy("tariff_id").orderBy("start", "pos"))
     tiers = validated.filter("valid").withColumn("rank", rank).select(
@@ -179,11 +192,16 @@ def _price_by_join(facts: DataFrame, validated: DataFrame, value_col: str) -> Da
     ids = [r[0] for r in tiers.select("tariff_id").distinct().limit(MAX_TARIFFS + 1).collect()]
     if len(ids) > MAX_TARIFFS:
         raise ValueError(f"more than {MAX_TARIFFS} tariffs")
+    lo = F.when(F.col("start") <= 0, F.lit(MIN_BUCKET)).otherwise(_value_bucket(F.col("start")))
+    hi = F.when(F.col("end").isNull(), F.lit(MAX_BUCKET)).otherwise(_value_bucket(F.col("end")))
+    listed = tiers.filter(F.col("end").isNull() | (F.col("end") > 0)) \
+        .withColumn("_b", F.explode(F.sequence(lo, F.greatest(lo, hi))))
     keyed = facts.withColumn("_fid", F.monotonically_increasing_id())
     v = F.col(value_col)
     matches = (
-        keyed.filter(v > 0).select("_fid", v.alias("_v"))
-        .join(tiers, (F.col("_v") >= F.col("start")) & (F.col("end").isNull() | (F.col("_v") <= F.col("end"))))
+        keyed.filter(v > 0).select("_fid", v.alias("_v"), _value_bucket(v).alias("_b"))
+        .join(listed, "_b")
+        .filter((F.col("_v") >= F.col("start")) & (F.col("end").isNull() | (F.col("_v") <= F.col("end"))))
         .groupBy("_fid", "tariff_id")
         .agg(F.min_by(F.struct("_label", "_fee"), "rank").alias("_m"))
     )

@@ -193,3 +193,27 @@ def test_lookup_refresh_empties_a_bucket_whose_plates_all_vanish(spark):
     assert store.refresh(changed, conformed.filter(F.col("file_id") == 1)) == 1
     assert {r.plate for r in store.lookup().collect()} == {"AAA"}
     assert store.refresh(store.changed_files(listing), conformed) == 0
+
+
+def test_long_tariffs_take_the_range_join_and_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for pos in range(1, 301):
+        start = round(rng.uniform(0, 2_000_000), 2)
+        end = None if rng.random() < 0.05 else round(start + rng.uniform(0, 300_000), 2)
+        rows.append(("long", pos, f"T{pos}", str(start), None if end is None else str(end), str(pos)))
+    v = tariff(spark, rows)
+    values = [Decimal("0.5"), Decimal("0.25"), Decimal("1e12"), Decimal(0), Decimal(-3), None] + [
+        Decimal(str(round(rng.uniform(0, 2_500_000), 2))) for _ in range(400)]
+    facts = spark.createDataFrame([(x,) for x in values], "equip_value decimal(38,6)")
+    assert tariffs.load_tiers(v) is None
+    got = {r.equip_value: (r.tier, r.fee) for r in tariffs.price(facts, v, "long").collect()}
+    ranked = sorted(((Decimal(s), p, lbl, None if e is None else Decimal(e), Decimal(f))
+                     for _, p, lbl, s, e, f in rows), key=lambda t: (t[0], t[1]))
+    for x in values:
+        if x is None or x <= 0:
+            expected = (tariffs.NO_VALUE_TIER, Decimal(0))
+        else:
+            hit = next(((lbl, f) for s, _, lbl, e, f in ranked if s <= x and (e is None or x <= e)), None)
+            expected = hit or (tariffs.OUTSIDE_TIER, Decimal(0))
+        assert got[x] == expected, x
