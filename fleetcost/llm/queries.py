@@ -10,7 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm import byte_bpe, decontamination, quality_rules, simhash, substring_dedup
+from fleetcost.llm import (byte_bpe, decontamination, html_text, quality_rules, sharding, simhash, substring_dedup,
+                           token_files, toxicity, url_filter)
+from fleetcost.session import new_work_dir
+
+# Which sites to crawl: host and start of the path, with the verdict.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +71,35 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to compressed files, read them back, and return places and checksums."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_checksums(spark, path)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, and its shard if one more joined."""
+    return sharding.place(table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labels."""
+    docs, labels = table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "labels")
+    model = toxicity.train(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl every page, by the first rule that fits its URL or else by its characters."""
+    return url_filter.judge(table(spark, tables_dir, "pages"), URL_RULES)
