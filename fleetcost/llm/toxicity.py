@@ -26,6 +26,8 @@ from fleetcost.llm.common import filled, text_slices
 LENGTHS = (3, 4, 5)
 BITS = 18
 SAMPLE_ROWS = 1500
+LEAST_TEXTS = 10
+LEAST_RATIO = 1.0
 STEPS = 80
 PENALTY = 1e-4
 
@@ -42,22 +44,26 @@ def ngram_hashes(data: np.ndarray, longest: int, bits: int = BITS) -> list[np.nd
     return out
 
 
-def features(texts: list[str]) -> Iterator[np.ndarray]:
-    """The distinct n-gram hashes of each text, sorted."""
+def occurring(texts: list[str], used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and an n-gram hash in it, of the hashes that are ``used``."""
     coded = [f" {t.lower()} ".encode() if t else b"" for t in texts]
+    sizes = np.array(list(map(len, coded)), np.int64)
     grams = ngram_hashes(np.frombuffer(b"".join(coded), np.uint8), max(LENGTHS))
-    seen, at = np.zeros(1 << BITS, bool), 0
-    for size in map(len, coded):
-        for n in LENGTHS:
-            seen[grams[n - 1][at + n - 1 : at + size]] = True
-        found = np.flatnonzero(seen)
-        seen[found] = False
-        at += size
-        yield found
+    starts, pairs = np.cumsum(sizes) - sizes, []
+    for n in LENGTHS:
+        at = np.flatnonzero(used[grams[n - 1]])
+        row = np.searchsorted(starts, at, side="right") - 1
+        inside = at - starts[row] >= n - 1
+        pairs.append(row[inside] << BITS | grams[n - 1][at[inside]])
+    found = np.unique(np.concatenate(pairs))
+    return found >> BITS, found & (1 << BITS) - 1
 
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weight of each n-gram hash, and the bias, of a logistic regression on ratio-scaled features."""
+    """Weight of each n-gram hash, and the bias, of a logistic regression on ratio-scaled features.
+
+    N-grams in fewer than ``LEAST_TEXTS`` texts, or about as frequent in both classes, have no weight.
+    """
     size, y = 1 << BITS, toxic.astype(float)
     if y.min(initial=1) == y.max(initial=0) or not len(y):
         return np.zeros(size), 30.0 if len(y) and y[0] else -30.0
@@ -65,6 +71,8 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     counts = [1 + np.bincount(at[y[row] == k], minlength=size) for k in (0, 1)]
     ratio = np.log(counts[1] / (y.sum() + 2)) - np.log(counts[0] / ((1 - y).sum() + 2))
+    ratio[(counts[0] + counts[1] - 2 < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    row, at = row[ratio[at] != 0], at[ratio[at] != 0]
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     value, w, b = ratio[at], np.zeros(size), 0.0
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
@@ -88,7 +96,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [f.astype(np.int32).tobytes() for f in features(filled(batch, "text").to_pylist())]
+            row, gram = occurring(filled(batch, "text").to_pylist(), np.ones(1 << BITS, bool))
+            cuts = np.searchsorted(row, np.arange(len(batch) + 1))
+            found = [gram[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.binary())],
                                              names=["doc_id", "toxic", "grams"])
 
@@ -106,7 +116,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shared.value
         for batch in text_slices(batches, text):
-            sums = np.array([weights[f].sum(dtype=float) + bias for f in features(filled(batch, text).to_pylist())])
+            row, gram = occurring(filled(batch, text).to_pylist(), weights != 0)
+            sums = np.bincount(row, weights[gram], len(batch)) + bias
             scores = pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), scores], names=[*(f.name for f in kept), name])
 
