@@ -41,6 +41,9 @@ GRAM = 4
 BUCKET_BYTES = 8 << 20
 SAMPLE_ROWS = 20_000
 
+# Text bytes whose windows are hashed at once. Each takes about a hundred bytes of memory.
+SLICE_BYTES = 1 << 20
+
 NO_ID = np.iinfo(np.int64).max
 RUN = np.dtype([("id", "<i8"), ("key", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("repeated", "?")])
 
@@ -111,7 +114,7 @@ def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
     sample = docs.select("text").sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=7)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             found, counts = np.unique(Windows(filled(batch, "text")).minimiser, return_counts=True)
             many = counts * 8 * buckets > counts.sum()
             found, counts = np.append(found[many], np.uint64(0)), np.append(counts[many], counts.sum())
@@ -130,7 +133,7 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             order = np.lexsort((keys, ids))
