@@ -34,7 +34,7 @@ from fleetcost.llm.common import filled, text_slices
 SAMPLE_ROWS = 500
 SHORT_BYTES = 20_000
 DICTIONARY_BYTES = 32 << 10
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 1_500_000
 
 BLOCKS = ("shard int, first_token long, dictionary string, doc_ids array<long>, tokens array<int>, ends array<int>, "
           "payload binary")
@@ -43,7 +43,7 @@ BLOCKS = ("shard int, first_token long, dictionary string, doc_ids array<long>,
 class WordCoder:
     """Encodes texts word by word, and remembers the words.
 
-    For vocabularies whose tokenizer drops white space and never joins what it separates.
+    For vocabularies whose tokenizer folds case, drops white space and never joins what it separates.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
@@ -55,7 +55,7 @@ class WordCoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text, with the end id."""
-        split = [t.encode().split() for t in texts]  # of bytes: splits at ASCII white space only
+        split = [t.encode().lower().split() for t in texts]  # of bytes: folds and splits ASCII only
         new = list({w for words in split for w in words if w not in self.known})
         if len(self.known) + len(new) > CACHE_SIZE:
             self.known.clear()
@@ -72,7 +72,9 @@ def coder(tokenizer: str, end_id: int) -> WordCoder:
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A dictionary from short documents, those with the ``SAMPLE_ROWS`` smallest id hashes, or none if they are too few."""
-    sample = docs.where(F.octet_length("text") <= SHORT_BYTES).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_ROWS)
+    short = docs.where(F.octet_length("text") <= SHORT_BYTES)
+    chosen = short.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    sample = short.join(F.broadcast(chosen), "doc_id").limit(2 * SAMPLE_ROWS)
     ids = coder(tokenizer, end_id).encode([r.text or "" for r in sample.collect()])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
