@@ -43,4 +43,4 @@ def month_key(label: str | Column) -> Column:
 
 def billing_year(label: str | Column) -> Column:
     """The four digits that end a label right after a ``/``, as text."""
-    return F.nullif(F.regexp_extract(col_of(label), r"/([0-9]{4})$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(col_of(label), r"/([0-9]{4})\z", 1), F.lit(""))

@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most filter rows read to the driver.
-MAX_FILTERS = 10_000
-
 
 @dataclass(frozen=True)
 class SavedFilter:
@@ -26,11 +23,9 @@ class SavedFilter:
     query: str | None
 
 
-def load_filters(filters: DataFrame, limit: int = MAX_FILTERS) -> list[SavedFilter]:
-    rows = filters.select("filter_set", "filter_id", "field", "operator", "selected", "query") \
-        .limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} saved filters")
+def load_filters(filters: DataFrame) -> list[SavedFilter]:
+    """All saved filters; people save them by hand, so they are few whatever the ledger's size."""
+    rows = filters.select("filter_set", "filter_id", "field", "operator", "selected", "query").collect()
     return sorted(
         (SavedFilter(r[0], r[1], r[2], r[3], None if r[4] is None else list(r[4]), r[5]) for r in rows),
         key=lambda f: (f.filter_set, f.filter_id),
@@ -64,7 +59,7 @@ def filter_contains(c: Column, query: str | None) -> Column:
     q = (query or "").strip()
     if not q:
         return F.lit(True)
-    return F.coalesce(c.rlike("(?iu)" + q), F.lit(False))
+    return F.coalesce(c.rlike("(?iuU)" + q), F.lit(False))
 
 
 def predicate(f: SavedFilter, fields: dict[str, str]) -> Column:

@@ -149,7 +149,9 @@ def iqr_outliers(df: DataFrame, value: str, keys: list[str] | None = None, k: fl
 
     A missing value column gives no rows; non-numeric values never flag.
     """
-    keys = [c for c in (keys or []) if c in df.columns]
+    asked, keys = keys, [c for c in (keys or []) if c in df.columns]
+    if asked and not keys:  # no such group column: one check over all rows, whatever their number
+        min_group_size = 0
     if value not in df.columns:
         return df.withColumns({"outlier_lower": F.lit(None).cast("double"),
                                "outlier_upper": F.lit(None).cast("double")}).limit(0)

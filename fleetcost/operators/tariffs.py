@@ -26,10 +26,6 @@ UNNAMED_TIER = "Faixa sem nome"
 # The standing tariff of the report.
 STANDING_TARIFF = "padrao"
 
-# Longest tariff compiled into a CASE chain, and the most tiers read to the
-# driver at all; longer tariffs take the range-join path.
-MAX_INLINE_TIERS = 256
-
 
 def parse_tariff(tiers: DataFrame) -> DataFrame:
     """Parsed tiers with their rejection reason (null when valid); no ranking, no shuffle."""
@@ -73,20 +69,13 @@ class Tier:
     fee: Decimal
 
 
-def load_tiers(tiers: DataFrame, limit: int = MAX_INLINE_TIERS) -> dict[str, list[Tier]] | None:
-    """Valid tiers per tariff in rank order (start, then position), or None if there are too many.
+def load_tiers(tiers: DataFrame) -> dict[str, list[Tier]]:
+    """Valid tiers per tariff in rank order (start, then position).
 
-    ``tiers`` is a parsed (or validated) tariff table.  At most ``limit + 1``
-    rows ever reach the driver, and ranking them there needs no shuffle.
+    ``tiers`` is a parsed (or validated) tariff table.  People enter tariffs
+    by hand, so they are short whatever the ledger's size.
     """
-    rows = (
-        tiers.filter("valid")
-        .select("tariff_id", "pos", "label", "start", "end", "fee")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
+    rows = tiers.filter("valid").select("tariff_id", "pos", "label", "start", "end", "fee").collect()
     out: dict[str, list[Tier]] = {}
     for r in sorted(rows, key=lambda r: (r["tariff_id"], r["start"], r["pos"])):
         ranked = out.setdefault(r["tariff_id"], [])
@@ -121,17 +110,14 @@ def tier_order(tiers: list[Tier]) -> list[str]:
 
 def tier_order_expr(tier: Column, order: list[str]) -> Column:
     """1-based display position of a tier label (unknown labels last)."""
-    return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in order]), tier).cast("int"),
-                      F.lit(len(order) + 1))
+    at = F.array_position(F.array(*[F.lit(x) for x in order]), tier).cast("int")
+    return F.when(at > 0, at).otherwise(F.lit(len(order) + 1))
 
 
 def price(facts: DataFrame, validated: DataFrame, tariff_id: str = STANDING_TARIFF,
           value_col: str = "equip_value") -> DataFrame:
     """Add ``tier`` and ``fee`` under one tariff."""
     loaded = load_tiers(validated.filter(F.col("tariff_id") == tariff_id))
-    if loaded is None:
-        return _price_by_join(facts, validated.filter(F.col("tariff_id") == tariff_id), value_col) \
-            .drop("tariff_id")
     expr = tier_expression(F.col(value_col), loaded.get(tariff_id, []))
     return facts.withColumn("_t", expr).withColumns({"tier": F.col("_t.tier"), "fee": F.col("_t.fee")}).drop("_t")
 
@@ -143,8 +129,6 @@ def assign_tiers(facts: DataFrame, validated: DataFrame, value_col: str = "equip
     are read once and never shuffled.
     """
     loaded = load_tiers(validated)
-    if loaded is None:
-        return _price_by_join(facts, validated, value_col)
     if not loaded:
         return facts.withColumns({
             "tariff_id": F.lit(None).cast("string"), "tier": F.lit(None).cast("string"),
@@ -159,57 +143,3 @@ def assign_tiers(facts: DataFrame, validated: DataFrame, value_col: str = "equip
         .withColumns({"tariff_id": F.col("_o.tariff_id"), "tier": F.col("_o.t.tier"), "fee": F.col("_o.t.fee")})
         .drop("_o")
     )
-
-
-# Most distinct tariffs the range-join path expands facts into.
-MAX_TARIFFS = 10_000
-# Value buckets of the range-join path: eight per doubling of the value,
-# clamped to the range a decimal(38,6) can hold.
-BUCKETS_PER_DOUBLING = 8
-MIN_BUCKET, MAX_BUCKET = -8 * 24, 8 * 127
-
-
-def _value_bucket(v: Column) -> Column:
-    b = F.floor(F.log2(v.cast("double")) * BUCKETS_PER_DOUBLING)
-    return F.least(F.greatest(b, F.lit(MIN_BUCKET)), F.lit(MAX_BUCKET)).cast("int")
-
-
-def _price_by_join(facts: DataFrame, validated: DataFrame, value_col: str) -> DataFrame:
-    """Range-join path for tariffs too long to inline.
-
-    Values and tiers meet on a log-scale value bucket: a tier is listed
-    under every bucket its range covers (at most a couple of thousand),
-    a positive value under exactly one, and ``log2`` is monotone, so every
-    matching tier shares the value's bucket.  The equi-join is followed by
-    the exact range test and the lowest-ranked match per fact and tariff.
-    Facts with no match, or no usable value, get the fallback tiers.  Each
-    fact is expanded into the tariffs (a short list read behind a cap) by
-    a generator.
-    """
-    rank = F.row_number().over(Window.partitionBy("tariff_id").orderBy("start", "pos"))
-    tiers = validated.filter("valid").withColumn("rank", rank).select(
-        "tariff_id", "rank", F.col("label").alias("_label"), "start", "end", F.col("fee").alias("_fee"))
-    ids = [r[0] for r in tiers.select("tariff_id").distinct().limit(MAX_TARIFFS + 1).collect()]
-    if len(ids) > MAX_TARIFFS:
-        raise ValueError(f"more than {MAX_TARIFFS} tariffs")
-    lo = F.when(F.col("start") <= 0, F.lit(MIN_BUCKET)).otherwise(_value_bucket(F.col("start")))
-    hi = F.when(F.col("end").isNull(), F.lit(MAX_BUCKET)).otherwise(_value_bucket(F.col("end")))
-    listed = tiers.filter(F.col("end").isNull() | (F.col("end") > 0)) \
-        .withColumn("_b", F.explode(F.sequence(lo, F.greatest(lo, hi))))
-    keyed = facts.withColumn("_fid", F.monotonically_increasing_id())
-    v = F.col(value_col)
-    matches = (
-        keyed.filter(v > 0).select("_fid", v.alias("_v"), _value_bucket(v).alias("_b"))
-        .join(listed, "_b")
-        .filter((F.col("_v") >= F.col("start")) & (F.col("end").isNull() | (F.col("_v") <= F.col("end"))))
-        .groupBy("_fid", "tariff_id")
-        .agg(F.min_by(F.struct("_label", "_fee"), "rank").alias("_m"))
-    )
-    expanded = keyed.withColumn("tariff_id", F.explode(F.array(*[F.lit(t) for t in sorted(ids)])))
-    out = expanded.join(matches, ["_fid", "tariff_id"], "left")
-    zero = F.lit(0).cast(MONEY)
-    return out.withColumns({
-        "tier": F.when(v.isNull() | (v <= 0), F.lit(NO_VALUE_TIER))
-        .otherwise(F.coalesce(F.col("_m._label"), F.lit(OUTSIDE_TIER))),
-        "fee": F.when(v.isNull() | (v <= 0), zero).otherwise(F.coalesce(F.col("_m._fee"), zero)),
-    }).drop("_fid", "_m")

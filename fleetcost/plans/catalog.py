@@ -11,6 +11,7 @@ from fleetcost.plans import queries
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_clean": queries.ledger_clean,
     "ledger_backfill_values": queries.ledger_backfill_values,
+    "ledger_conform": queries.ledger_conform,
     "ledger_validation": queries.ledger_validation,
     "ledger_facts": queries.ledger_facts,
     "value_source_audit": queries.value_source_audit,

@@ -96,10 +96,6 @@ class Fleet:
     def facts(self) -> DataFrame:
         return enrichment.build_facts(self.clean, self.lookup, self.as_of_year)
 
-    @cached_property
-    def facts_with_base_year(self) -> DataFrame:
-        return enrichment.build_facts(self.clean, self.lookup, self.as_of_year, keep_base_year=True)
-
     # ---- reprice path -------------------------------------------------------
     @cached_property
     def validated_tariffs(self) -> DataFrame:
@@ -112,7 +108,7 @@ class Fleet:
     @cached_property
     def standing_tiers(self) -> list[tariffs.Tier]:
         loaded = tariffs.load_tiers(self.parsed_tariffs.filter(F.col("tariff_id") == self.tariff_id))
-        return (loaded or {}).get(self.tariff_id, [])
+        return loaded.get(self.tariff_id, [])
 
     @cached_property
     def tier_order(self) -> list[str]:

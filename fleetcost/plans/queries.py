@@ -22,7 +22,7 @@ from fleetcost.operators.approx import approx_distinct_plates, approx_fleet_kpis
 from fleetcost.operators.outlier_report import outlier_report as build_outlier_report
 from fleetcost.plans.fleet import FACET_FIELDS, FILTER_FIELDS, Fleet
 from fleetcost.session import checkpointed, new_work_dir
-from fleetcost.sources import csv_files, tables
+from fleetcost.sources import csv_files, ledger_headers, tables
 
 
 # ---------------------------------------------------------------------------
@@ -208,6 +208,11 @@ def tariff_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("tier") == tariffs.NO_VALUE_TIER).alias("n_unvalued"),
         F.count_if(F.col("tier") == tariffs.OUTSIDE_TIER).alias("n_outside"),
     )
+    # A valid tariff is listed even if the filter keeps no fact.
+    listed = fleet.parsed_tariffs.filter("valid").select("tariff_id").distinct()
+    agg = listed.join(agg, "tariff_id", "left").withColumns({
+        c: F.coalesce(c, F.lit(0).cast(t)) for c, t in agg.dtypes if c != "tariff_id"
+    })
     return agg.select(
         "tariff_id", "n_rows", "current_total", "simulated_total",
         (F.col("simulated_total") - F.col("current_total")).alias("difference"),
@@ -438,3 +443,10 @@ def analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
     return write_reports(spark, fleet.priced_checkpoint, fleet.base, fleet.tier_order,
                          new_work_dir(spark, "analysis-reports"))
+
+
+def ledger_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of workbooks delivered under their own headers; unusable workbooks are stored with the reason."""
+    sheets = tables.ledger_sheets(spark, tables_dir)
+    ledger_headers.ledger_problems(sheets).write.parquet(new_work_dir(spark, "ledger-problems"))
+    return ledger_headers.conform_ledger(sheets, tables.ledger_cells(spark, tables_dir))

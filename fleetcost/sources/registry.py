@@ -54,7 +54,7 @@ def glob_regex(base_dir: str, pattern: str) -> str:
         else:
             out.append(_literal(pattern[i]))
             i += 1
-    return "^" + _literal(base_dir.rstrip("/") + "/") + "".join(out) + "$"
+    return "^" + _literal(base_dir.rstrip("/") + "/") + "".join(out) + r"\z"
 
 
 def discover_registries(files: DataFrame, base_dir: str, patterns: list[str] = REGISTRY_PATTERNS) -> DataFrame:

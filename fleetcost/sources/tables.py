@@ -57,3 +57,11 @@ def invoice_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def report_filters(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_filters", FILTER_COLUMNS)
+
+
+def ledger_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ledger_sheets", ["book_id", "sheet_no", "sheet_name", "headers"])
+
+
+def ledger_cells(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ledger_cells", ["book_id", "sheet_no", "row_no", "cells"])

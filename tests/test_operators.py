@@ -38,18 +38,6 @@ def test_first_match_tiers(spark):
     assert got[Decimal(1000)] == "C"
 
 
-def test_range_join_path_matches_case_chain(spark):
-    rows = [("t", 1, "A", "0", "100", "1"), ("t", 2, "B", "50", "150", "2"), ("t", 3, "C", "200", None, "3"),
-            ("u", 1, "X", "10", "10", "9")]
-    v = tariff(spark, rows)
-    facts = spark.createDataFrame([(None if x is None else Decimal(x),) for x in [-1, 0, 10, 50, 120, 170, 200, 5000, None]],
-                                  "equip_value decimal(38,6)")
-    chain = tariffs.assign_tiers(facts, v).select("tariff_id", "equip_value", "tier", "fee")
-    joined = tariffs._price_by_join(facts, v, "equip_value").select("tariff_id", "equip_value", "tier", "fee")
-    assert sorted(chain.collect(), key=str) == sorted(joined.collect(), key=str)
-    assert chain.count() == facts.count() * 2
-
-
 def test_in_and_not_in_split_rows(spark):
     df = spark.createDataFrame([("a",), (None,), ("b",), ("c",)], "v string")
     keep_in = df.filter(filters.filter_in(F.col("v"), ["a", "c"])).collect()
@@ -206,7 +194,6 @@ def test_long_tariffs_take_the_range_join_and_match_brute_force(spark):
     values = [Decimal("0.5"), Decimal("0.25"), Decimal("1e12"), Decimal(0), Decimal(-3), None] + [
         Decimal(str(round(rng.uniform(0, 2_500_000), 2))) for _ in range(400)]
     facts = spark.createDataFrame([(x,) for x in values], "equip_value decimal(38,6)")
-    assert tariffs.load_tiers(v) is None
     got = {r.equip_value: (r.tier, r.fee) for r in tariffs.price(facts, v, "long").collect()}
     ranked = sorted(((Decimal(s), p, lbl, None if e is None else Decimal(e), Decimal(f))
                      for _, p, lbl, s, e, f in rows), key=lambda t: (t[0], t[1]))
@@ -217,3 +204,49 @@ def test_long_tariffs_take_the_range_join_and_match_brute_force(spark):
             hit = next(((lbl, f) for s, _, lbl, e, f in ranked if s <= x and (e is None or x <= e)), None)
             expected = hit or (tariffs.OUTSIDE_TIER, Decimal(0))
         assert got[x] == expected, x
+
+
+def test_unknown_tiers_are_displayed_last(spark):
+    df = spark.createDataFrame([("B",), ("?",), ("A",)], "tier string")
+    got = df.orderBy(tariffs.tier_order_expr(F.col("tier"), ["A", "B"])).collect()
+    assert [r.tier for r in got] == ["A", "B", "?"]
+
+
+def test_contains_knows_accented_letters(spark):
+    df = spark.createDataFrame([("CAMINHÃO",), ("A B",)], "v string")
+    assert [r.v for r in df.filter(filters.filter_contains(F.col("v"), r"^\w+$")).collect()] == ["CAMINHÃO"]
+
+
+def test_billing_year_must_end_the_label(spark):
+    from fleetcost.functions.months import billing_year
+
+    df = spark.createDataFrame([("Abril/2025",), ("Abril/2025\n",)], "m string")
+    assert [r[0] for r in df.select(billing_year("m")).collect()] == ["2025", None]
+
+
+def test_unknown_group_columns_mean_one_group(spark):
+    from fleetcost.operators.outliers import iqr_outliers
+
+    df = spark.createDataFrame([(float(x),) for x in [*range(20), 900, -900]], "x double")
+    got = iqr_outliers(df, "x", ["no such column"], min_group_size=50)
+    assert sorted(r.x for r in got.collect()) == [-900.0, 900.0]
+
+
+def test_ledger_headers_are_mapped_and_missing_columns_defaulted(spark):
+    from fleetcost.sources.ledger_headers import conform_ledger, ledger_problems
+
+    # Sheets made up for the test.
+    sheets = spark.createDataFrame([
+        (1, 1, "MASTER_DATA", ["VALOR", "LICENSE_PLATE", "PLACA", "PLACA", None]), (2, 1, "MASTER_DATA", ["x"]),
+        (3, 1, "Capa", ["PLACA"]), (4, 1, "MASTER_DATA", None),
+    ], "book_id long, sheet_no int, sheet_name string, headers array<string>")
+    cells = spark.createDataFrame([
+        (1, 1, 2, ["5", "old", "ABC1D23", "other"]), (1, 1, 3, [""]), (2, 1, 2, ["y"]), (3, 1, 2, ["ABC"]),
+    ], "book_id long, sheet_no int, row_no int, cells array<string>")
+    got = {(r.book_id, r.row_no): r for r in conform_ledger(sheets, cells).collect()}
+    assert set(got) == {(1, 2), (1, 3), (2, 2)}
+    assert (got[1, 2].plate, got[1, 2].amount, got[1, 2].month, got[1, 2].fund) == ("ABC1D23", "5", "Unknown", None)
+    assert (got[1, 3].plate, got[1, 3].amount) == (None, None)
+    assert got[2, 2].plate == "Unknown"
+    assert {r.book_id: r.problem for r in ledger_problems(sheets).collect()} == {
+        2: "no known header", 3: "no readable ledger sheet", 4: "no readable ledger sheet"}
