@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.common import free_name, let, stored, words_of
+from fleetcost.llm.common import let, stored, words_of
+from fleetcost.session import checkpointed
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -80,16 +81,18 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return sketches.select(*keys, F.array(*(limits(m, least) for m, least in MEASURES.items())).alias("limits"))
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep_text: bool = False) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", whole: bool = False) -> DataFrame:
     """``docs`` with the ``COUNTS`` of each text, ``base_failed`` (an absolute rule) and ``kept``.
 
     The rows are stored once with their counts, so that texts are counted
-    a single time; without ``keep_text`` the text itself is left out.
+    a single time, without their texts.  ``whole`` tells that other columns hold the
+    texts too: the rows then go to a checkpoint, which Spark can clean up after use.
     """
-    names = [c for c in docs.columns if c.lower() not in {*COUNTS, "base_failed", "kept"} and (keep_text or c != text)]
-    rows = stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
-                              F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("like"),
-                              text_counts(F.col(text)).alias("counts")), "quality-counts")
+    names = [c for c in docs.columns if c.lower() not in {*COUNTS, "base_failed", "kept"} and c != text]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
+                       F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("like"),
+                       text_counts(F.col(text)).alias("counts"))
+    rows = checkpointed(rows) if whole else stored(rows, "quality-counts")
     n = F.col("counts.n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("counts.n_repeat_words") > MAX_REPEATED * n)
     measures = {m: F.col(f"counts.{m}") / F.greatest(n, F.lit(1)) for m in MEASURES}
@@ -115,4 +118,4 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
     """The rows of ``docs`` that pass all rules, with their own columns only."""
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(text).alias("text"),
                         F.col(lang).alias("lang"), F.col(source).alias("source"))
-    return judge(whole).where("kept").select("doc.*")
+    return judge(whole, whole=True).where("kept").select("doc.*")
