@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -36,6 +37,9 @@ SHORT_BYTES = 20_000
 DICTIONARY_BYTES = 32 << 10
 CACHE_SIZE = 1_500_000
 
+# ASCII signs; the tokenizer separates them from a letter or number before them. "<|" may open a special token.
+SIGNS = string.punctuation.encode()
+
 BLOCKS = ("shard int, first_token long, dictionary string, doc_ids array<long>, tokens array<int>, ends array<int>, "
           "payload binary")
 
@@ -53,15 +57,24 @@ class WordCoder:
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; one that ends in signs after a letter or number is put together from two parts."""
+        parts = {w: (stem, w[len(stem) :]) for w in words
+                 if len(stem := w.rstrip(SIGNS)) < len(w) and stem.decode()[-1:].isalnum() and b"<|" not in w}
+        alone = (words - parts.keys()).union(*parts.values()).difference(self.known)
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        self.known.update({w: self.known[stem] + self.known[signs] for w, (stem, signs) in parts.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text, with the end id."""
         split = [t.encode().lower().split() for t in texts]  # of bytes: folds and splits ASCII only
-        new = list({w for words in split for w in words if w not in self.known})
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHE_SIZE:
             self.known.clear()
-            new = list({w for words in split for w in words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
+            new = words
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
