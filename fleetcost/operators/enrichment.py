@@ -38,6 +38,11 @@ FACT_COLUMNS = [
 # Registry lookups
 # --------------------------------------------------------------------------
 
+def is_vehicle_plate(plate: str) -> Column:
+    """Whether a normalised plate can be a vehicle's, unlike texts of summary rows such as ``TOTAL``."""
+    return ~F.col(plate).isin(*NON_PLATES)
+
+
 def registry_rows(conformed: DataFrame) -> DataFrame:
     """Typed registry rows with their counting flags.
 

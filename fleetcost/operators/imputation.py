@@ -26,7 +26,7 @@ LEVELS = [
     ["equip_type"],
     [],
 ]
-# Valued vehicles a description needs before its median is trusted.
+# Valued vehicles a description needs before its median is trusted; the whole fleet needs none.
 MIN_SUPPORT = 3
 MEDIAN_ACCURACY = 1_000
 
@@ -50,7 +50,7 @@ def fit(valued: DataFrame, min_support: int = MIN_SUPPORT) -> list[DataFrame]:
         g = x.groupBy(*keys) if keys else x.groupBy()
         stats = g.agg(F.percentile_approx("_v", 0.5, MEDIAN_ACCURACY).alias(f"_m{i}"),
                       F.count(F.lit(1)).alias(f"_n{i}"))
-        models.append(stats.filter(F.col(f"_n{i}") >= min_support))
+        models.append(stats.filter(F.col(f"_n{i}") >= (min_support if keys else 1)))
     return models
 
 

@@ -3,28 +3,16 @@
 Exact quartiles with linear interpolation need the values at ranks
 ``floor(p * (n - 1))`` and the next one.  Collecting a group's values into
 one buffer (as ``percentile`` does) breaks down when a single group holds
-a large share of the table, so the ranks are found in two passes:
-
-1. per group, the count and a mergeable percentile sketch give a narrow
-   value band around each target rank (a band is a whole small group);
-2. rows below the band are only counted; rows inside it are reduced to
-   distinct values with counts and ranked by a window over that small set.
-
-Every step is a partial aggregation or a window over a band, so no task
-has to hold a large group.
+a large share of the table.  So equal values are counted first, and running
+totals of the counts, taken over ranges of values, give the ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accuracy of the percentile sketch; its rank error is n / ACCURACY.
-SKETCH_ACCURACY = 10_000
-# Groups up to this size are ranked whole, without a sketch band.
-WHOLE_GROUP_ROWS = 4 * SKETCH_ACCURACY
-# Sketch band half-width, in quantile units; four times the rank error.
-BAND = 4.0 / SKETCH_ACCURACY
+from fleetcost.operators.ranking import running_totals
 
 QUARTILES = (0.25, 0.75)
 IQR_MULTIPLIER = 1.5
@@ -49,12 +37,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
-                    broadcast_stats: bool | None = None, bounded_groups: bool = False) -> DataFrame:
+                    bounded_groups: bool = False) -> DataFrame:
     """Per group: ``n`` and ``q0, q1, ...`` for ``probs``, linearly interpolated.
 
-    Null and NaN values are dropped first.  Null keys form a group.  With
-    no keys the single statistics row is broadcast; with keys the join is
-    left to adaptive execution unless ``broadcast_stats`` says otherwise.
+    Null and NaN values are dropped first.  Null keys form a group.
 
     ``bounded_groups`` declares that every group is small by construction
     (an aggregated report with one row per tier and month, say); the
@@ -68,64 +54,21 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
         out = agg.select(*gkeys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
         return out if keys else out.drop("_all")
 
-    band_probs = []
-    for p in probs:
-        band_probs += [max(p - BAND, 0.0), min(p + BAND, 1.0)]
-    stats = x.groupBy(*gkeys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", band_probs, SKETCH_ACCURACY).alias("_sk"),
-    )
-    whole = F.col("_n") <= WHOLE_GROUP_ROWS
-    cols = []
-    for i, p in enumerate(probs):
-        lo = F.when(~whole & F.lit(p - BAND > 0), F.col("_sk")[2 * i])
-        hi = F.when(~whole & F.lit(p + BAND < 1), F.col("_sk")[2 * i + 1])
-        pos = F.lit(p) * (F.col("_n") - 1)
-        cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), pos.alias(f"_pos{i}"),
-                 F.floor(pos).alias(f"_f{i}")]
-    stats = stats.select(*gkeys, "_n", *cols)
-
-    small = bool(broadcast_stats or (broadcast_stats is None and not keys))
-    joined = join_null_safe(x, stats, gkeys, broadcast=small)
-
-    def in_band(i: int) -> Column:
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        return (lo.isNull() | (F.col("_x") >= lo)) & (hi.isNull() | (F.col("_x") <= hi))
-
-    below = joined.groupBy(*gkeys).agg(*[
-        F.count_if(F.col(f"_lo{i}").isNotNull() & (F.col("_x") < F.col(f"_lo{i}"))).alias(f"_below{i}")
-        for i in range(len(probs))
-    ])
-    banded = joined.select(*gkeys, "_x", F.explode(F.array(*[
-        F.when(in_band(i), F.lit(i)) for i in range(len(probs))
-    ])).alias("_p")).filter(F.col("_p").isNotNull())
-    values = banded.groupBy(*gkeys, "_p", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    running = F.sum("_c").over(Window.partitionBy(*gkeys, "_p").orderBy("_x")
-                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    values = values.withColumn("_cum", running)
-
-    meta = join_null_safe(
-        stats.select(*gkeys, "_n", *[c for c in stats.columns if c.startswith(("_pos", "_f"))]), below, gkeys)
-    ranked = join_null_safe(values, meta, gkeys, broadcast=small)
-
-    def pick(i: int) -> list[Column]:
-        below_i = F.col(f"_below{i}")
-        first = below_i + F.col("_cum") - F.col("_c")
-        last = below_i + F.col("_cum") - 1
-        f = F.col(f"_f{i}")
-        c = F.least(f + 1, F.col("_n") - 1)
-        mine = F.col("_p") == i
-        return [
-            F.max(F.when(mine & (f >= first) & (f <= last), F.col("_x"))).alias(f"_vf{i}"),
-            F.max(F.when(mine & (c >= first) & (c <= last), F.col("_x"))).alias(f"_vc{i}"),
-            F.first(F.col(f"_pos{i}")).alias(f"_pos{i}"),
-            F.first(f).alias(f"_f{i}"),
-        ]
-
-    picked = ranked.groupBy(*gkeys).agg(F.first("_n").alias("n"), *[c for i in range(len(probs)) for c in pick(i)])
+    values = x.groupBy(*gkeys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(values, gkeys, [F.col("_x")], {"_upto": F.col("_c")})
+    sizes = ranked.groupBy(*gkeys).agg(F.max("_upto").alias("n"))
+    ranked = join_null_safe(ranked, sizes, gkeys)
+
+    def at(rank: Column) -> Column:
+        """The value at a rank from 0."""
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_x")))
+
+    position = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    picked = ranked.groupBy(*gkeys, "n").agg(*[c for i, pos in enumerate(position) for c in (
+        at(F.floor(pos)).alias(f"_low{i}"), at(F.ceil(pos)).alias(f"_high{i}"))])
     out = picked.select(*gkeys, "n", *[
-        (F.col(f"_vf{i}") + (F.col(f"_pos{i}") - F.col(f"_f{i}")) * (F.col(f"_vc{i}") - F.col(f"_vf{i}")))
-        .alias(f"q{i}") for i in range(len(probs))
+        (F.col(f"_low{i}") + (pos - F.floor(pos)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i, pos in enumerate(position)
     ])
     return out if keys else out.drop("_all")
 

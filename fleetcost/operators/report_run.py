@@ -12,8 +12,8 @@ from fleetcost.operators.outlier_report import outlier_report
 def report_tables(priced: DataFrame, base: DataFrame, order: list[str]) -> dict[str, DataFrame]:
     """Every report of the analysis path, by table name.
 
-    ``priced`` should be materialised: all reports read it, so it is built
-    once instead of once per report.
+    ``base`` are all priced facts and ``priced`` those that the default filters
+    keep.  Both should be materialised, since all reports read them.
     """
     totals = reports.tier_totals(priced)
     composition = reports.fund_composition(priced)
@@ -32,9 +32,11 @@ def report_tables(priced: DataFrame, base: DataFrame, order: list[str]) -> dict[
         "model_drilldown_monthly": reports.model_drilldown_monthly(priced),
         "drilldown_options": reports.drilldown_options(priced, order),
         "vehicle_profile": profile,
+        "age_kpis": reports.age_kpis(base, F.col("year").isNotNull()),
         "age_distribution": reports.age_distribution(profile),
         "entry_type_spend": spend,
         "entry_type_top3": reports.entry_type_top3(spend),
+        "fleet_age_report": reports.fleet_age_report(reports.age_distribution(profile), reports.entry_type_top3(spend)),
         "outlier_report": outlier_report(priced, order),
     }
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.ages import AGE_BUCKET_ORDER, UNKNOWN_AGE, age_bucket
-from fleetcost.functions.months import ALL_MONTHS, month_key
-from fleetcost.functions.text import brand_model, round_half_even_1
+from fleetcost.functions.months import ALL_MONTHS, billing_year, month_key
+from fleetcost.functions.text import MONEY, TRACTOR, brand_model, round_half_even_1
+from fleetcost.operators.ranking import running_totals
 from fleetcost.operators.tariffs import NO_VALUE_TIER, tier_order_expr
 
 # Funds the composition and drill-down reports cover.
@@ -53,25 +54,30 @@ def revenue_impact(priced: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def revenue_summary(base: DataFrame, kept: Column) -> DataFrame:
-    """Headline figures in one pass over all priced facts.
+    """Headline figures of all priced facts, summed by plate first.
 
     ``kept`` marks the rows the report's filters keep; ``plates_base``
     counts distinct plates over every row.
     """
     k = F.coalesce(kept, F.lit(False))
     valued = k & (F.col("equip_value") > 0)
-    zero = F.lit(0).cast("decimal(38,6)")
-    agg = base.agg(
-        F.count_distinct(F.when(k, F.col("plate"))).alias("plates"),
-        F.count_distinct("plate").alias("plates_base"),
+    per_plate = base.groupBy("plate").agg(
+        F.count_if(k).alias("kept"),
         F.count_if(valued).alias("valued_rows"),
-        F.avg(F.when(valued, F.col("equip_value").cast("double"))).alias("mean_value"),
-        F.coalesce(F.sum(F.when(k, F.col("current_payment"))), zero).alias("current_total"),
-        F.coalesce(F.sum(F.when(k, F.col("fee"))), zero).alias("simulated_total"),
+        F.sum(F.when(valued, F.col("equip_value").cast("double"))).alias("value"),
+        F.sum(F.when(k, F.col("current_payment"))).alias("current_total"),
+        F.sum(F.when(k, F.col("fee"))).alias("simulated_total"),
         F.count_if(k & (F.col("fee") - F.col("current_payment") < 0)).alias("cheaper"),
         F.count_if(k & (F.col("fee") - F.col("current_payment") > 0)).alias("dearer"),
         F.count_if(k & (F.col("tier") == NO_VALUE_TIER)).alias("unvalued"),
     )
+    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast(t) for c, t in per_plate.dtypes if c not in ("plate", "kept", "value")}
+    agg = per_plate.agg(
+        F.count(F.when(F.col("kept") > 0, F.col("plate"))).alias("plates"),
+        F.count("plate").alias("plates_base"),
+        F.try_divide(F.sum("value"), F.sum("valued_rows")).alias("mean_value"),
+        *[x.alias(c) for c, x in total.items()],
+    )
     return agg.select(
         "plates", "plates_base", "valued_rows",
         F.coalesce("mean_value", F.lit(0.0)).alias("mean_value"),
@@ -180,43 +186,24 @@ def drilldown_options(priced: DataFrame, order: list[str], funds: list[str] = RE
 
     Months follow ``Acumulado`` (all months) in calendar order.
     """
-    rows = priced.filter(F.col("fund").isin(*funds))
-    tiers = rows.select("fund", F.col("tier").alias("value")).distinct()
-    tier_rank = Window.partitionBy("fund").orderBy(tier_order_expr(F.col("value"), order), F.col("value"))
-    tiers = tiers.select("fund", F.lit("tier").alias("kind"),
-                         F.row_number().over(tier_rank).cast("int").alias("pos"), "value")
-    months = rows.select("fund", F.col("month").alias("value")).distinct()
-    key = month_key("value")
-    month_rank = Window.partitionBy("fund").orderBy(key["year"], key["month_no"], F.col("value"))
-    months = months.select("fund", F.lit("month").alias("kind"),
-                           (F.row_number().over(month_rank) + 1).cast("int").alias("pos"), "value")
-    all_months = rows.select("fund").distinct().select(
-        "fund", F.lit("month").alias("kind"), F.lit(1).alias("pos"), F.lit(ALL_MONTHS).alias("value"))
-    return tiers.unionByName(months).unionByName(all_months)
-
-
-def ordered_positions(df: DataFrame, group: str, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """1-based position of each row within ``group`` by ``order``, without a per-group window.
-
-    Rows are range-partitioned by (group, order) and checkpointed, so each
-    partition holds a fixed, sorted slice; rows are numbered inside their
-    partition, and each (partition, group) gets the count of its group's
-    rows in earlier partitions as an offset.  No task ever holds a whole
-    group, however large.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group), *order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    local = F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
-    numbered = ranged.withColumn("_local", local)
-    counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.coalesce(F.sum("_n").over(
-        Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = counts.withColumn("_offset", before).drop("_n")
-    # one row per (partition, group): bounded by partitions plus groups
-    return numbered.join(F.broadcast(offsets), ["_pid", group]) \
-        .withColumn("pos", (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_pid", "_local", "_offset")
+    used = priced.filter(F.col("fund").isin(*funds)).select("fund", "tier", "month").distinct()
+    key = month_key("month")
+
+    def option(kind: str, value: Column, *rank: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), F.array(*(r.cast("bigint") for r in rank)).alias("rank"))
+
+    options = used.select("fund", F.explode(F.array(
+        option("tier", F.col("tier"), tier_order_expr(F.col("tier"), order)),
+        option("month", F.lit(ALL_MONTHS), F.lit(-1)),
+        option("month", F.col("month"), F.lit(0), key["year"], key["month_no"]),
+    )).alias("o")).select("fund", "o.*").distinct()
+    place = F.row_number().over(Window.partitionBy("fund", "kind").orderBy("rank", "value"))
+    return options.select("fund", "kind", place.cast("int").alias("pos"), "value")
+
+
+def ordered_positions(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """1-based position of each row within ``group`` by ``order``; no task holds a whole group."""
+    return running_totals(df, [group], order, {"pos": F.lit(1)}).withColumn("pos", F.col("pos").cast("int"))
 
 
 def facet_values(base: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -301,8 +288,25 @@ def entry_type_top3(spend: DataFrame, k: int = TOP_ENTRY_TYPES) -> DataFrame:
     return top.select("age_bucket", "rank", "entry_type", "payment", share.alias("pct"))
 
 
-def age_bucket_position(bucket: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(b) for b in AGE_BUCKET_ORDER]), bucket)
+def fleet_age_report(distribution: DataFrame, top: DataFrame) -> DataFrame:
+    """Age buckets youngest first, each with its vehicles and its top entry types with printed shares.
+
+    ``distribution`` and ``top`` come from ``age_distribution`` and ``entry_type_top3``.
+    """
+    ranked = top.groupBy("age_bucket").agg(F.sort_array(F.collect_list(F.struct("rank", "entry_type", "pct"))).alias("t"))
+    place = F.array_position(F.array(*[F.lit(b) for b in AGE_BUCKET_ORDER]), F.col("age_bucket"))
+    none = F.array().cast("array<string>")
+    return distribution.join(ranked, "age_bucket", "full").select(
+        F.row_number().over(Window.orderBy(place)).cast("int").alias("pos"),  # at most one row for each bucket
+        "age_bucket", F.coalesce("n_plates", F.lit(0)).cast("bigint").alias("n_plates"),
+        F.coalesce(F.transform("t", lambda x: x["entry_type"]), none).alias("entry_types"),
+        F.coalesce(F.transform("t", lambda x: F.when(x["pct"].isNotNull(), F.format_string("%.1f%%", x["pct"]))), none).alias("labels"),
+    )
+
+
+def money_label(amount: str) -> Column:
+    """An amount as printed in reports, such as ``R$ 1234.50``; half cents go to the even cent."""
+    return F.concat(F.lit("R$ "), F.bround(F.col(amount), 2).cast("decimal(38,2)").cast("string"))
 
 
 # --------------------------------------------------------------------------
@@ -335,3 +339,35 @@ def monthly_invoices(facts: DataFrame, inputs: DataFrame) -> DataFrame:
         invoice_amount(tractors, shared, part).alias("invoice_amount"),
     )
 
+
+def invoice_reconciliation(facts: DataFrame, inputs: DataFrame, fund: str = "FAP") -> DataFrame:
+    """Tractor units and shared cost of each month as entered for invoices, against those billed to ``fund``."""
+    own = F.coalesce(F.col("fund") == fund, F.lit(False))
+    billed = facts.groupBy("month").agg(
+        F.count_if(own & (F.col("equip_type") == TRACTOR)).alias("tractors_billed"),
+        F.sum(F.when(own, F.col("current_payment"))).alias("total_billed"))
+    entered = inputs.select(F.col("month_label").alias("month"), "tractors", "shared_total")
+    both = entered.join(billed, "month", "full").withColumns({
+        "tractors_billed": F.coalesce("tractors_billed", F.lit(0)).cast("bigint"),
+        "total_billed": F.coalesce("total_billed", F.lit(0)).cast(MONEY),
+    })
+    return both.select("month", "tractors", "tractors_billed", (F.col("tractors") - F.col("tractors_billed")).alias("tractor_gap"),
+                       "shared_total", "total_billed", (F.col("shared_total") - F.col("total_billed")).cast(MONEY).alias("cost_gap"))
+
+
+def charge_development(lines: DataFrame) -> DataFrame:
+    """For each billing month: charges by months of delay, and the share of the total known by then.
+
+    ``lines`` are clean ledger lines with their ``loaded_at``.
+    """
+    key = month_key("month")
+    readable = lines.where(billing_year("month").isNotNull() & key["month_no"].between(1, 12))
+    loaded = F.to_utc_timestamp("loaded_at", F.current_timezone())
+    delay = (F.year(loaded) * 12 + F.month(loaded)) - (key["year"] * 12 + key["month_no"])
+    grown = readable.groupBy("month", delay.cast("int").alias("delay")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("amount"))
+    by_month = Window.partitionBy("month")  # as many rows as there are months of delay
+    known = F.sum("amount").over(by_month.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("amount").over(by_month)
+    return grown.select("month", "delay", "n_lines", "amount", known.cast(MONEY).alias("cumulative"),
+                        F.when(total != 0, 100 * known.cast("double") / total.cast("double")).alias("pct"))

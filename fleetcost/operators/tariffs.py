@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.text import MONEY, parse_brl, trim_ws
+from fleetcost.operators.ranking import running_totals
 
 # Tier of a row without a usable value, and of a value no tier covers.
 NO_VALUE_TIER = "Sem Valor Definido"
@@ -143,3 +144,33 @@ def assign_tiers(facts: DataFrame, validated: DataFrame, value_col: str = "equip
         .withColumns({"tariff_id": F.col("_o.tariff_id"), "tier": F.col("_o.t.tier"), "fee": F.col("_o.t.fee")})
         .drop("_o")
     )
+
+
+def design_two_tiers(facts: DataFrame) -> DataFrame:
+    """The two-tier tariff whose fees lie closest to current payments, by squared difference.
+
+    Every vehicle value except the largest may be the boundary.  Counts and payments up to each
+    value are running totals over distinct values, from which the error of each boundary follows.
+    """
+    values = facts.where("equip_value > 0").groupBy("equip_value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("current_payment").alias("paid"))
+    upto = running_totals(values, [], [F.col("equip_value")], {"n": F.col("rows"), "s": F.col("paid")})
+    whole = upto.agg(F.max("n").alias("all_n"), F.max_by("s", "n").alias("all_s")).where("all_n is not null")
+    n, s, all_n, all_s = F.col("n"), F.col("s"), F.col("all_n"), F.col("all_s")
+    apart = s.cast("double") - n * (all_s.cast("double") / all_n)
+    cuts = upto.join(F.broadcast(whole), n <= all_n).select(  # one row of totals
+        "n", "s", F.when(n < all_n, F.col("equip_value")).alias("cut"),
+        F.when(n < all_n, apart * apart * all_n / (n.cast("double") * (all_n - n))).alias("gain"))
+    most = F.broadcast(cuts.agg(F.coalesce(F.max("gain"), F.lit(0.0)).alias("most")))
+    # Equal errors can differ in the last digits. The row without a gain holds the totals.
+    best = cuts.join(most, F.col("gain").isNull() | (F.col("gain") >= F.col("most") * (1 - 1e-12))).agg(
+        F.min("cut").alias("cut"), F.min_by("n", "cut").alias("n"), F.min_by("s", "cut").alias("s"),
+        F.max("n").alias("all_n"), F.max_by("s", "n").alias("all_s"))
+    low_n, low_s = F.coalesce("n", "all_n"), F.coalesce("s", "all_s")
+
+    def tier(no: int, start: Column, end: Column, paid: Column, rows: Column) -> Column:
+        return F.struct(F.lit(no).alias("tier_no"), start.cast(MONEY).alias("start"), end.cast(MONEY).alias("end"),
+                        F.try_divide(paid.cast("double"), rows.cast("double")).alias("fee"), rows.cast("bigint").alias("n_rows"))
+
+    tiers = F.array(tier(1, F.lit(0), F.col("cut"), low_s, low_n), tier(2, F.col("cut"), F.lit(None), all_s - low_s, all_n - low_n))
+    return best.select(F.explode(tiers).alias("t")).select("t.*").where("n_rows > 0")

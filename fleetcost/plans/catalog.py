@@ -70,4 +70,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "registry_lookup_refresh": queries.registry_lookup_refresh,
     "equip_value_imputation": queries.equip_value_imputation,
     "analysis_reports": queries.analysis_reports,
+    "billing_month_recovery": queries.billing_month_recovery,
+    "plate_typo_matches": queries.plate_typo_matches,
+    "value_typo_repricing": queries.value_typo_repricing,
+    "charge_development": queries.charge_development,
+    "detail_labels": queries.detail_labels,
+    "fleet_age_report": queries.fleet_age_report,
+    "invoice_reconciliation": queries.invoice_reconciliation,
+    "tariff_break_even": queries.tariff_break_even,
+    "tariff_design": queries.tariff_design,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.ages import base_year
 from fleetcost.functions.months import billing_year, month_key
 from fleetcost.functions.text import brand_model, normalize_equipment_type, normalize_plate, parse_brl
-from fleetcost.operators import cleaning, enrichment, filters, outliers, reports, tariffs
+from fleetcost.operators import cleaning, corrections, enrichment, filters, outliers, reports, tariffs
 from fleetcost.operators.imputation import impute_values
 from fleetcost.operators.incremental import FactsStore, LookupStore
 from fleetcost.operators.report_run import write_reports
@@ -441,7 +441,8 @@ def equip_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every analysis report of the repriced facts; returns one row per written table."""
     fleet = Fleet(spark, tables_dir)
-    return write_reports(spark, fleet.priced_checkpoint, fleet.base, fleet.tier_order,
+    base = checkpointed(fleet.base)
+    return write_reports(spark, base.filter(Fleet.default_filter()), base, fleet.tier_order,
                          new_work_dir(spark, "analysis-reports"))
 
 
@@ -450,3 +451,69 @@ def ledger_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheets = tables.ledger_sheets(spark, tables_dir)
     ledger_headers.ledger_problems(sheets).write.parquet(new_work_dir(spark, "ledger-problems"))
     return ledger_headers.conform_ledger(sheets, tables.ledger_cells(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Corrections, checks and tariff design
+# ---------------------------------------------------------------------------
+
+def billing_month_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The billing month of every ledger line, read from its date or a loosely typed label."""
+    return corrections.recover_months(tables.ledger_entries(spark, tables_dir))
+
+
+def plate_typo_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed plates unknown to the registries, with the registered plates one typing error away."""
+    fleet = Fleet(spark, tables_dir)
+    return corrections.plate_typo_matches(checkpointed(fleet.facts.select("plate", "current_payment")),
+                                          checkpointed(fleet.lookup.select("plate")))
+
+
+def value_typo_repricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate-months whose value rests on a mistyped ledger value, with tier and fee before and after the correction."""
+    fleet = Fleet(spark, tables_dir)
+    clean = checkpointed(fleet.clean)
+    fixed_lines = corrections.without_value_typos(clean, enrichment.is_vehicle_plate("plate"))
+    now, fixed = (fleet.price(enrichment.build_facts(lines, fleet.lookup, fleet.as_of_year)).select(
+        "month", "plate", "equip_value", "tier", "fee") for lines in (clean, fixed_lines))
+    fixed = fixed.withColumnsRenamed({"equip_value": "fixed_value", "tier": "fixed_tier", "fee": "fixed_fee"})
+    return now.join(fixed, ["month", "plate"]).where("not equip_value <=> fixed_value")
+
+
+def charge_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each billing month's cost grows while late charges arrive."""
+    raw = tables.ledger_entries(spark, tables_dir)
+    cols = cleaning.clean_columns()
+    lines = cleaning.spread_by_row(raw).select("row_seq", cols["month"].alias("month"), cols["amount"].alias("amount"), "loaded_at")
+    return reports.charge_development(cleaning.drop_resent_copies(lines))
+
+
+def detail_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail table's money columns as printed texts."""
+    columns = {"value": "equip_value", "payment": "current_payment", "fee": "fee", "difference": "difference"}
+    return Fleet(spark, tables_dir).priced.select(
+        "month", "plate", *[reports.money_label(c).alias(f"{name}_label") for name, c in columns.items()])
+
+
+def fleet_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and top entry types of each age bucket, youngest first."""
+    priced = Fleet(spark, tables_dir).priced_checkpoint
+    return reports.fleet_age_report(reports.age_distribution(reports.vehicle_profile(priced)),
+                                    reports.entry_type_top3(reports.entry_type_spend(priced)))
+
+
+def invoice_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly invoice inputs against what the ledger bills."""
+    return reports.invoice_reconciliation(Fleet(spark, tables_dir).facts, tables.invoice_inputs(spark, tables_dir))
+
+
+def tariff_break_even(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tariff, the factor on all fees that makes simulated revenue equal current revenue."""
+    return tariff_comparison(spark, tables_dir).select(
+        "tariff_id", "current_total", "simulated_total",
+        F.when(F.col("simulated_total") != 0, F.col("current_total").cast("double") / F.col("simulated_total").cast("double")).alias("fee_scale"))
+
+
+def tariff_design(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-tier tariff that follows today's payments most closely."""
+    return tariffs.design_two_tiers(Fleet(spark, tables_dir).priced)

@@ -28,7 +28,7 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
     """Ledger lines landing as Parquet files, oldest files first."""
     return (
         spark.readStream.schema(LEDGER_SCHEMA)

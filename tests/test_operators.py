@@ -85,7 +85,7 @@ def test_distributed_quartiles_match_brute_force(spark):
     rng = random.Random(7)
     groups = {
         # one group large enough to take the sketch-band path
-        "big": [round(rng.lognormvariate(5, 1), 2) for _ in range(outliers.WHOLE_GROUP_ROWS + 5000)],
+        "big": [round(rng.lognormvariate(5, 1), 2) for _ in range(45_000)],
         "ties": [1.0] * 50 + [2.0] * 3,
         "one": [42.0],
         None: [rng.uniform(-5, 5) for _ in range(101)],
@@ -109,7 +109,7 @@ def test_ordered_positions_match_a_sort(spark):
     rows = [("big", rng.randint(0, 10**6)) for _ in range(3000)] + [(g, rng.randint(0, 50)) for g in "abc" for _ in range(7)]
     rows = list({r for r in rows})
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {(r.g, r.v): r.pos for r in ordered_positions(df, "g", [F.col("v")], partitions=6).collect()}
+    got = {(r.g, r.v): r.pos for r in ordered_positions(df, "g", [F.col("v")]).collect()}
     for g in {r[0] for r in rows}:
         values = sorted(v for gg, v in rows if gg == g)
         assert [got[(g, v)] for v in values] == list(range(1, len(values) + 1))
