@@ -1,11 +1,10 @@
 """Fee tariffs: validation and first-match tier assignment.
 
 A tariff is a short, hand-entered list of value ranges with a monthly fee.
-Its valid tiers are read to the driver once, behind a size check, and
+Its valid tiers are read to the driver once and
 compiled into an ordered ``CASE WHEN`` chain: the first tier (by start, then
 entry position) whose inclusive range holds the value wins.  The chain runs
-inside generated code on every executor with no join or shuffle.  Tariffs
-too long to inline are assigned with a range join instead.
+inside generated code on every executor with no join or shuffle.
 """
 
 from __future__ import annotations
