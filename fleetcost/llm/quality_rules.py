@@ -4,9 +4,10 @@ Two rules are absolute: a text has ``MIN_WORDS`` words or more, and repeated
 five-word windows cover at most ``MAX_REPEATED`` percent of them.  The others
 compare a text with texts like it.  For every language and source, mergeable
 quantile sketches summarise each measure over the texts that pass the absolute
-rules, and the sketches of a language's sources merge into those of the language.
-A text goes if a measure lies beyond the limits of its source or those of its
-language.  A source where most texts are bad is thus still held to its language.
+rules, copies counted once, and the sketches of a language's sources merge into those
+of the language.  A text goes if a measure lies beyond the limits of its source or
+those of its language.  A source where most texts are bad is thus still held to its
+language, and one with few texts has limits no narrower than its language's.
 
 Null and empty texts have no words, so they fail the first rule.  A null
 language or source is a group of its own.  Repeated rows get the same verdict.
@@ -26,10 +27,12 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 20
 
-# Each measure is a count for each word. A limit lies SPREAD times as far from the median as the 0.75
-# quantile (above) or the 0.25 quantile (below), and at least the given distance away.
+# Symbols and characters for each word, and the share of lines that repeat one before. A limit lies SPREAD times as
+# far from the median as the 0.75 quantile (above) or the 0.25 quantile (below). In texts with fewer words than the
+# language's median, it is wider by the root of the ratio, as means over few words vary more. The given distance is
+# for measures that hardly vary: most texts have no symbols and no repeated lines.
 SPREAD = 8.0
-MEASURES = {"n_symbols": 0.1, "word_chars": 4.0, "n_dup_lines": 0.2}
+MEASURES = {"n_symbols": 0.1, "word_chars": 0.5, "n_dup_lines": 0.34}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -59,10 +62,14 @@ def _repeat_words(words: Column) -> Column:
             .otherwise(let(let(F.transform(words, lambda w: F.xxhash64(w)), windows), covered)))
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text that aren't blank; null has none."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
+
+
 def text_counts(text: Column) -> Column:
     """A struct with the ``COUNTS`` of a text."""
-    text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
+    lines, text = _lines(text), F.coalesce(text, F.lit(""))
     return let(words_of(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -72,13 +79,13 @@ def text_counts(text: Column) -> Column:
     ))
 
 
-def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """For each group: an array with the lowest and highest accepted value of every measure."""
-    def limits(sketch: str, least: float) -> Column:
+def _quantiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each group: its median number of words, and an array with the median of every measure and the spread on both sides."""
+    def spread(sketch: str) -> Column:
         at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        return let(at, lambda q: F.struct((q[1] - F.greatest(SPREAD * (q[1] - q[0]), F.lit(least))).alias("low"),
-                                          (q[1] + F.greatest(SPREAD * (q[2] - q[1]), F.lit(least))).alias("high")))
-    return sketches.select(*keys, F.array(*(limits(m, least) for m, least in MEASURES.items())).alias("limits"))
+        return let(at, lambda q: F.struct(q[1].alias("median"), (q[1] - q[0]).alias("below"), (q[2] - q[1]).alias("above")))
+    return sketches.select(*keys, F.kll_sketch_get_quantile_double("n_words", F.lit(0.5)).alias(f"{name}_words"),
+                           F.array(*map(spread, MEASURES)).alias(name))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", whole: bool = False) -> DataFrame:
@@ -91,25 +98,27 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     names = [c for c in docs.columns if c.lower() not in {*COUNTS, "base_failed", "kept"} and c != text]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
                        F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("like"),
-                       text_counts(F.col(text)).alias("counts"))
+                       text_counts(F.col(text)).alias("counts"), F.size(_lines(F.col(text))).alias("n_lines"))
     rows = checkpointed(rows) if whole else stored(rows, "quality-counts")
     n = F.col("counts.n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("counts.n_repeat_words") > MAX_REPEATED * n)
-    measures = {m: F.col(f"counts.{m}") / F.greatest(n, F.lit(1)) for m in MEASURES}
+    measures = {m: F.col(f"counts.{m}") / F.greatest(F.col("n_lines") if m == "n_dup_lines" else n, F.lit(1)) for m in MEASURES}
 
-    by_source = stored(rows.where(~failed).groupBy("like").agg(*(F.kll_sketch_agg_double(v).alias(m) for m, v in measures.items())),
-                       "quality-sketches")
+    good = rows.where(~failed).select("like", "counts", "n_lines").distinct()
+    sketched = {"n_words": n.cast("double"), **measures}
+    by_source = stored(good.groupBy("like").agg(*(F.kll_sketch_agg_double(v).alias(m) for m, v in sketched.items())), "quality-sketches")
     by_lang = (by_source.groupBy(F.struct("like.lang", F.lit(None).cast("string").alias("source")).alias("like"))
-               .agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)))
-    own = _limits(by_source, ["like"]).withColumnRenamed("limits", "own")
-    lang_limits = _limits(by_lang, ["like.lang"]).withColumnRenamed("limits", "shared")
-    limits = stored(own.join(lang_limits, F.col("like.lang").eqNullSafe(F.col("lang"))).select(F.col("like").alias("group"), "own", "shared"),
-                    "quality-limits")
+               .agg(*(F.kll_merge_agg_double(m).alias(m) for m in sketched)))
+    own, shared = _quantiles(by_source, ["like"], "own"), _quantiles(by_lang, ["like.lang"], "shared")
+    limits = stored(own.join(shared, F.col("like.lang").eqNullSafe(F.col("lang")))
+                    .select(F.col("like").alias("group"), "own", "shared", "shared_words"), "quality-limits")
 
     within = F.lit(True)
-    for i, value in enumerate(measures.values()):
-        for limit in (F.col("own")[i], F.col("shared")[i]):
-            within = within & value.between(limit["low"], limit["high"])
+    wider = SPREAD * F.sqrt(F.greatest(F.col("shared_words") / F.greatest(n, F.lit(1)), F.lit(1.0)))
+    for i, (m, value) in enumerate(measures.items()):
+        for group in (F.col("own")[i], F.col("shared")[i]):
+            below, above = (F.greatest(wider * F.greatest(group[side], F.col("shared")[i][side]), F.lit(MEASURES[m])) for side in ("below", "above"))
+            within = within & value.between(group["median"] - below, group["median"] + above)
     return (rows.join(limits, F.col("like").eqNullSafe(F.col("group")), "left")
             .select("row.*", "counts.*", failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept")))
 

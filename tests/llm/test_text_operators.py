@@ -102,6 +102,18 @@ def test_text_counts_and_adaptive_limits(spark, docs, texts, nothing):
     assert [r.doc_id for r in judged.where("not kept").collect()] == [99]
 
 
+def test_quality_limits_follow_the_corpus(spark):
+    """Made-up texts: prose of words of about five letters, then one with a teaser in every second line, and one in fragments."""
+    rnd = random.Random(8)
+    word = lambda sizes: "".join(rnd.choice("abcdefghij") for _ in range(rnd.choice(sizes)))
+    prose = lambda n: "\n".join(" ".join(word((2, 4, 5, 6, 8)) for _ in range(n)) for _ in range(12))
+    rows = [(i, prose(rnd.randint(3, 20)), "en", f"s{i % 3}") for i in range(90)]
+    rows += [(100, "\n".join(" ".join(word((4, 5, 6)) for _ in range(4)) + "\nRead more" for _ in range(20)), "en", "s0"),
+             (101, " ".join(word((2,)) for _ in range(60)), "en", "s1"), (102, prose(10), "en", "few")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in judged.where("not kept and not base_failed").collect()) == [100, 101]
+
+
 def test_simhash_groups_equal_all_pairs(spark, docs, texts, nothing):
     codes = {}
     for i, t in texts:
