@@ -8,27 +8,26 @@ of the log-likelihoods per character is compared with a limit, which is
 calibrated so that at most ``MAX_LOST`` of the accepted URLs lie beyond it.
 
 The models learn from every URL in the table.  Rejected are those that a rule blocks and
-hosts with a word of ``SPAM_WORDS``; all others are accepted.  The models are tables of
-fixed size, summed over all tasks.  Null URLs and those without ``://`` have an empty host and path and no
+hosts with a word of ``SPAM_WORDS``; all others are accepted.  The models are exact counts
+of n-grams in a table that grows with the URLs; these are scored by a join with it.  Null URLs and those without ``://`` have an empty host and path and no
 rule; the models allow what is empty.  Without examples of both kinds all is allowed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetcost.llm.common import filled, stored, text_bytes, text_slices
-from fleetcost.llm.toxicity import ngram_hashes
+from fleetcost.llm.common import stored
 
 ORDER = 5
-BITS = 16
 PRIOR = 2.0
+MODELS = ("accepted", "rejected")
+# N-grams that make up this share of all are joined by broadcast, as one task would get too many of them; there are
+# at most 1 / COMMON.
+COMMON = 1e-4
+# Log-odds are summed as whole numbers of this unit, so that the order of the sum doesn't matter.
+UNIT = 2.0**-32
 MAX_LOST = 0.01
 SPAM_WORDS = ["adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx"]
 
@@ -50,57 +49,49 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str], value: bool
     return out
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of the n-grams that end at each byte, for each n, with a break after each URL; and where URLs start."""
-    data, offsets = text_bytes(pa.array([t + "\n" for t in texts.to_pylist()], pa.string()))
-    return ngram_hashes(data, ORDER, BITS), offsets
-
-
-def _log_odds(counts: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
-    """For each byte, the difference of its log-probabilities under the rejected and the accepted model."""
-    logs = []
-    for model in counts:
-        p = np.full(len(grams[0]), 1 / 256)
-        for n, gram in enumerate(grams):
-            seen = np.full(len(gram), float(model[0].sum()))
-            if n:
-                seen[1:], seen[:1] = model[n - 1][grams[n - 1][:-1]], 0
-            p = (np.minimum(model[n][gram], seen) + PRIOR * p) / (seen + PRIOR)
-        logs.append(np.log(p))
-    return logs[1] - logs[0]
-
-
-def train(urls: DataFrame) -> np.ndarray:
-    """Counts of hashed n-grams in ``urls(text, rejected)``: by model (accepted, rejected), n and hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << BITS
-        counts = np.zeros(2 * ORDER * size, np.int64)
-        for batch in text_slices(batches, "text"):
-            grams, offsets = _grams(filled(batch, "text"))
-            model = np.repeat(batch.column("rejected").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            for n, gram in enumerate(grams):
-                counts += np.bincount((model * ORDER + n) * size + gram, minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "seen"])
-
-    out = np.zeros(2 * ORDER << BITS)
-    for slot, seen in urls.mapInArrow(run, "slot long, seen long").groupBy("slot").agg(F.sum("seen")).collect():  # fixed size
-        out[slot] = seen
-    return out.reshape(2, ORDER, 1 << BITS)
-
-
-def score(urls: DataFrame, counts: np.ndarray, text: str, name: str) -> DataFrame:
-    """``urls`` with the mean log-odds of each one's characters for being rejected."""
-    shared = urls.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-    schema = T.StructType([*urls.schema, T.StructField(name, T.DoubleType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
-            grams, offsets = _grams(filled(batch, text))
-            sums = np.add.reduceat(_log_odds(shared.value, grams), offsets[:-1]) if len(batch) else np.empty(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums / np.diff(offsets))], names=schema.names)
-
-    return urls.mapInArrow(run, schema)
+def _grams(text: Column) -> Column:
+    """The ``ORDER`` characters up to each character and up to the end, with line breaks before the first and as the end."""
+    around = F.concat(F.lit("\n" * (ORDER - 1)), text, F.lit("\n"))
+    return F.regexp_extract_all(around, F.lit(f"(?s)(?=(.{{{ORDER}}}))"), F.lit(1))
+
+
+def train(urls: DataFrame) -> DataFrame:
+    """How often each n-gram of one to ``ORDER`` characters occurs in ``urls(text, rejected)``, by model."""
+    rejected = F.col("rejected").cast("long")
+    longest = (urls.select(F.explode(_grams(F.col("text"))).alias("gram"), (1 - rejected).alias("accepted"), rejected.alias("rejected"))
+               .groupBy("gram").agg(*(F.sum(m).alias(m) for m in MODELS)))
+    ends = F.array(*(F.struct(F.lit(n).alias("n"), F.substring("gram", ORDER + 1 - n, n).alias("gram")) for n in range(1, ORDER + 1)))
+    counts = longest.select(F.explode(ends).alias("end"), *MODELS).groupBy("end.n", "end.gram").agg(*(F.sum(m).alias(m) for m in MODELS))
+    return stored(counts, "url-ngrams")
+
+
+def _log_odds(counts: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """For each of the longest n-grams, the difference of its last character's log-probabilities under the two models, in ``UNIT``."""
+    shorter = None
+    for n in range(1, ORDER + 1):
+        grams = counts.where(F.col("n") == n)
+        if shorter is None:
+            seen, before = {m: F.lit(totals[m]) for m in MODELS}, {m: F.lit(1 / 256) for m in MODELS}
+        else:
+            context = Window.partitionBy(F.substring("gram", 1, n - 1))
+            grams = grams.select("*", *(F.sum(m).over(context).alias(f"{m}_seen") for m in MODELS))
+            grams = grams.join(shorter, F.substring("gram", 2, n - 1) == F.col("end"))
+            seen, before = {m: F.col(f"{m}_seen") for m in MODELS}, {m: F.col(f"{m}_p") for m in MODELS}
+        p = {m: (F.col(m) + PRIOR * before[m]) / (seen[m] + PRIOR) for m in MODELS}
+        if n < ORDER:
+            shorter = grams.select(F.col("gram").alias("end"), *(p[m].alias(f"{m}_p") for m in MODELS))
+    odds = F.log(p["rejected"]) - F.log(p["accepted"])
+    return grams.select("gram", F.round(odds / UNIT).cast("long").alias("odds"), (F.col("accepted") + F.col("rejected")).alias("times"))
+
+
+def score(urls: DataFrame, counts: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """``row`` and ``score`` of ``urls(row, text)``: the mean log-odds of a URL's characters for being rejected."""
+    odds = stored(_log_odds(counts, totals), "url-log-odds")
+    common = F.col("times") >= COMMON * sum(totals.values())
+    grams = urls.select("row", F.explode(_grams(F.col("text"))).alias("gram"))
+    often = F.broadcast(odds.where(common).select("gram", "odds"))
+    found = grams.join(often, "gram").unionByName(grams.join(often, "gram", "left_anti").join(odds.where(~common).select("gram", "odds"), "gram"))
+    return found.groupBy("row").agg((F.sum("odds") * UNIT / F.count("odds")).alias("score"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url: str = "url") -> DataFrame:
@@ -111,11 +102,13 @@ def judge(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url
     spam = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, SPAM_WORDS)))
     ruled = matching_rule(host, path, rules, value=True)
     rows = stored(rows.select("*", matching_rule(host, path, rules).alias("rule"), ruled.alias("ruled"), F.concat(host, path).alias("text"),
+                              F.monotonically_increasing_id().alias("row"),
                               (spam | F.coalesce(ruled == "block", F.lit(False))).alias("rejected")), "urls")
     counts = train(rows.select("text", "rejected"))
-    scored = stored(score(rows, counts, "text", "score"), "url-scores")
+    totals = counts.where("n = 1").agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first().asDict()
+    scored = stored(rows.join(score(rows.select("row", "text"), counts, totals), "row"), "url-scores")
     limit = float("inf")
-    if counts[:, 0].sum(axis=1).all():
+    if all(totals.values()):
         limit = scored.where(~F.col("rejected")).agg(F.percentile_approx("score", 1 - MAX_LOST, 10_000)).first()[0]
     bad = (F.col("score") > F.greatest(F.lit(limit), F.lit(0.0))) & (F.col("text") != "")
     return scored.select("page_id", "host", "path", "rule", "score", F.coalesce("ruled", F.when(bad, "block").otherwise("allow")).alias("verdict"))

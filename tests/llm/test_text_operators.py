@@ -237,3 +237,30 @@ def test_url_rules_and_models(spark):
     assert got[404].rule is None and got[405].rule is None
     assert all(got[i].verdict == "block" for i in range(300, 360)) and sum(got[i].verdict == "block" for i in range(300)) <= 6
     assert url_filter.judge(df.limit(0), rules).count() == 0
+
+
+def test_url_models_count_every_ngram(spark):
+    """Made-up URLs with more different n-grams than a small table has room for, against plain counts and probabilities."""
+    rnd = random.Random(4)
+    rows = [(i, "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz0123456789-./") for _ in range(60)), i % 5 == 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "row long, text string, rejected boolean")
+    order, plain, seen = url_filter.ORDER, collections.Counter(), collections.Counter()
+    windows = lambda t: [("\n" * (order - 1) + t + "\n")[i : i + order] for i in range(len(t) + 1)]
+    for _, t, bad in rows:
+        for w in windows(t):
+            for n in range(1, order + 1):
+                plain[bad, w[-n:]] += 1
+                seen[bad, n, w[-n:-1]] += 1
+    counts = url_filter.train(df)
+    assert {(r.gram, r.accepted, r.rejected) for r in counts.collect()} == {(g, plain[False, g], plain[True, g]) for _, g in plain}
+
+    def log_p(bad, w):
+        p = 1 / 256
+        for n in range(1, order + 1):
+            p = (plain[bad, w[-n:]] + url_filter.PRIOR * p) / (seen[bad, n, w[-n:-1]] + url_filter.PRIOR)
+        return np.log(p)
+    totals = {"accepted": seen[False, 1, ""], "rejected": seen[True, 1, ""]}
+    got = {r.row: r.score for r in url_filter.score(df, counts, totals).collect()}
+    assert len(got) == len(rows)
+    for i, t, _ in rows[:50]:
+        assert got[i] == pytest.approx(np.mean([log_p(True, w) - log_p(False, w) for w in windows(t)]), abs=1e-6)
