@@ -3,8 +3,9 @@
 A page is cut into flat text blocks at every tag that isn't inline.  A decision tree
 tells the article's blocks from the rest by the number of words and the link density of a block
 and of its neighbours, and by where it stands: in an article or main element, or in
-a part whose element or class names a menu, advert, comment or the like.  The tree is
-grown from the small labelled table below.
+a part whose element or class names a menu, advert, comment or the like.  Article elements
+count only if they hold most of the plain text, as comments and teasers are often marked
+up as articles too.  The tree is grown from the small labelled table below.
 
 Null and empty pages have the empty text.  Unclosed elements end with the
 element around them.  Repeated rows get equal texts.
@@ -34,6 +35,8 @@ SIDE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrumb br
                  "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notification "
                  "popup promo promoted related replies respond share sharing sidebar signup social sponsor sponsored "
                  "subscribe toolbar widget".split())
+# Whole names that tell an article element with a comment or a teaser from the page's own.
+SIDE_ARTICLES = {"comment", "comment-body", "promo", "related", "reply", "teaser"}
 EMPTY = set("area base br col embed hr img input link meta param source track".split())
 
 TAG = re.compile(
@@ -42,7 +45,7 @@ TAG = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Blocks with a label each: words and link density of the block, of the one before and of the one after;
-# place (1 in the article element, -1 outside the page's one, 0 if the page has none); part beside the text; label.
+# place (1 in the article element, -1 outside the page's one, 0 if none holds its text); part beside the text; label.
 LABELLED = [
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 1, 0), (1, 1.0, 1, 1.0, 12, 0.0, -1, 1, 0), (9, 0.0, 1, 1.0, 8, 0.0, -1, 1, 0),
     (14, 0.0, 90, 0.0, 0, 0.0, -1, 1, 0), (60, 0.0, 80, 0.0, 40, 0.0, 1, 1, 0), (25, 0.2, 70, 0.0, 30, 0.1, 1, 1, 0),
@@ -58,6 +61,16 @@ LABELLED = [
     (65, 0.1, 40, 0.0, 30, 0.0, 0, 0, 1), (22, 0.0, 50, 0.0, 3, 1.0, 0, 0, 1), (90, 0.2, 2, 1.0, 3, 1.0, 0, 0, 1),
     (6, 0.0, 45, 0.0, 50, 0.0, 0, 0, 1), (8, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (3, 0.0, 30, 0.0, 40, 0.0, 0, 0, 1),
     (18, 0.1, 25, 0.0, 20, 0.0, 0, 0, 1),
+    (110, 0.0, 70, 0.0, 90, 0.0, -1, 0, 1), (75, 0.1, 120, 0.0, 60, 0.0, -1, 0, 1), (45, 0.0, 65, 0.0, 100, 0.0, -1, 0, 1),
+    (85, 0.0, 3, 1.0, 4, 1.0, -1, 0, 0), (70, 0.1, 90, 0.0, 2, 1.0, -1, 0, 0), (60, 0.0, 2, 0.0, 50, 0.0, -1, 0, 0),
+    (30, 0.0, 55, 0.0, 2, 1.0, 0, 0, 1), (28, 0.1, 40, 0.0, 0, 0.0, 0, 0, 1), (33, 0.0, 60, 0.0, 25, 0.0, 0, 0, 1),
+    (2, 0.0, 30, 0.0, 1, 0.0, 1, 1, 0), (90, 0.0, 60, 0.0, 80, 0.0, 0, 1, 0), (35, 0.0, 40, 0.0, 50, 0.0, 1, 1, 0),
+    (50, 0.1, 45, 0.0, 70, 0.0, -1, 1, 0), (20, 0.0, 30, 0.1, 25, 0.0, 0, 1, 0), (70, 0.0, 80, 0.0, 60, 0.1, 1, 1, 0),
+    (60, 0.0, 2, 0.0, 50, 0.0, 1, 0, 1), (90, 0.0, 5, 0.0, 40, 0.0, 1, 0, 1), (20, 0.0, 3, 0.0, 30, 0.0, 1, 0, 1),
+    (35, 0.0, 1, 0.0, 60, 0.0, 1, 0, 1), (15, 0.0, 60, 0.0, 2, 1.0, 1, 0, 1), (4, 0.0, 40, 0.0, 0, 0.0, 1, 0, 1),
+    (30, 0.0, 3, 0.0, 45, 0.0, 0, 0, 1), (75, 0.0, 4, 0.0, 80, 0.0, 0, 0, 1), (55, 0.0, 2, 1.0, 35, 0.0, 0, 0, 1),
+    (20, 0.0, 2, 1.0, 45, 0.0, -1, 0, 0), (10, 0.0, 4, 0.0, 70, 0.0, -1, 0, 0), (40, 0.0, 1, 1.0, 20, 0.0, -1, 0, 0),
+    (8, 0.0, 60, 0.0, 40, 0.0, 1, 1, 0), (15, 0.0, 20, 0.0, 90, 0.0, 0, 1, 0), (100, 0.0, 90, 0.0, 30, 0.0, -1, 1, 0),
 ]
 
 
@@ -132,8 +145,9 @@ def blocks(page: str) -> list[tuple[str, int, float, int, bool]]:
         _, main, side = open_tags[-1] if open_tags else ("", False, False)
         if name not in ("html", "body"):
             main = main or name in MAIN
-            side = side or name in SIDE or name == "header" and not main or bool(m[4]) and name not in MAIN and any(
-                not SIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", (a or b or c).lower())) for a, b, c in NAMES.findall(m[4]))
+            names, cut = (SIDE_ARTICLES, r"\s+") if name in MAIN else (SIDE_NAMES, r"[\s_-]+")
+            side = side or name in SIDE or name == "header" and not main or bool(m[4]) and any(
+                not names.isdisjoint(re.split(cut, (a or b or c).lower())) for a, b, c in NAMES.findall(m[4]))
         open_tags.append((name, main, side))
     add(page[at:])
     flush()
@@ -143,7 +157,8 @@ def blocks(page: str) -> list[tuple[str, int, float, int, bool]]:
 def main_text(page: str) -> str:
     """The blocks that the tree takes for the article's, joined by a space."""
     found = blocks(page)
-    has_main = any(b[3] for b in found)
+    plain = {main: sum(words * (1 - density) for _, words, density, where, side in found if where == main and not side) for main in (True, False)}
+    has_main = any(b[3] and not b[4] for b in found) and plain[True] >= plain[False]
     kept = []
     none = ("", 0, 0.0, False, False)
     for before, own, after in zip([none, *found], found, [*found[1:], none]):

@@ -209,6 +209,20 @@ def test_main_text_leaves_out_everything_else():
     assert html_text.main_text("") == "" and html_text.main_text("<") == ""
 
 
+def test_main_text_outside_article_elements():
+    """Made-up pages whose text stands in a plain element, while comments or teasers are articles."""
+    words = lambda n, w: " ".join(f"{w}{i}" for i in range(n))
+    text = [words(n, w) for n, w in ((40, "a"), (70, "b"), (55, "c"), (30, "d"))]
+    body = "<nav><a href=/>Home</a></nav><div><p>" + "<p>".join(text) + "</div>"
+    comment, teaser = words(25, "x"), "<article><h3><a href=/n>Next one</a></h3><p><a href=/n>More of it</a></article>"
+    for rest in (f"<section id=comments><article><p>{comment}</article></section>", f"<div><article class='comment odd'>{comment}</article></div>",
+                 f"<aside>{teaser * 3}</aside>", f"<div>{teaser * 3}</div>"):
+        assert html_text.main_text(body + rest) == " ".join(text)
+    article = "<article><p>" + "<p>".join(text * 2) + "</article>"
+    intro = [words(n, w) for n, w in ((80, "e"), (90, "f"), (80, "g"))]
+    assert intro[1] in html_text.main_text("<div><p>" + "<p>".join(intro) + "</div>" + article)
+
+
 def test_toxic_words_are_learned(spark, nothing):
     rnd = random.Random(3)
     plain = [a + b for a in "bdfgklm" for b in ("an", "or", "ist", "ule")]
