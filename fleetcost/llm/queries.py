@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.llm import (byte_bpe, decontamination, html_text, quality_rules, sharding, simhash, substring_dedup,
-                           token_files, toxicity, url_filter)
+                           suffix_dedup, token_alignment, token_files, toxicity, url_filter)
 from fleetcost.session import new_work_dir
 
 # Which sites to crawl: host and start of the path, with the verdict.
@@ -103,3 +103,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to crawl every page, by the first rule that fits its URL or else by its characters."""
     return url_filter.judge(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def _groups_digest(groups: bytes) -> tuple:
+    return (hashlib.sha256(groups).hexdigest() if groups else "",)
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in the corpus."""
+    return token_alignment.align(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                 tokenizer_file("piece_bpe_32k.model"), _groups_digest, "groups_sha256 string").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def _span_digest(data: bytes, spans: list[tuple[int, int]]) -> tuple:
+    return (len(data), sum(b - a for a, b in spans), len(spans), hashlib.sha256(suffix_dedup.kept_bytes(data, spans)).hexdigest())
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, how many of them lie in long strings that occur elsewhere, and a digest of the others."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(docs, _span_digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
