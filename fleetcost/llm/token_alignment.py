@@ -39,8 +39,10 @@ from fleetcost.llm.common import filled, stored, text_slices
 RANGE_BYTES = 1 << 16
 # Fragments that one task composes at a time.
 FAN = 8
-CACHE_SIZE = 1_000_000
+# Words remembered by each Python worker, but none longer than this, and text bytes handled at once.
+CACHE_SIZE = 250_000
 LONG_WORD = 100
+SLICE_BYTES = 2 << 20
 
 # A space between other text: no token of either tokenizer reaches over its left side.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -176,11 +178,11 @@ def _slice_row(rows: dict[str, list], made: list[tuple], schema: pa.Schema, pair
     np.add.at(total, at, counts)
     steps = np.diff(at.astype(np.uint32), prepend=np.uint32(0))
     packed = zstandard.ZstdCompressor(level=1).compress(steps.tobytes() + counts.astype(np.uint32).tobytes())
-    columns = rows | {"linked": np.bincount(document, minlength=len(n_pairs))}
-    names = [f.name for f in schema.field("docs").type.value_type][len(columns) :]
-    docs = [dict(zip(columns, x)) | dict(zip(names, m)) for x, m in zip(zip(*(np.asarray(v, object).tolist() for v in columns.values())), made)]
-    return pa.RecordBatch.from_pylist([{"pairs": unique.tolist(), "counts": total.tolist(), "links": packed, "docs": docs}],
-                                      schema=schema)
+    values = [*rows.values(), np.bincount(document, minlength=len(n_pairs)), *zip(*made)]
+    kinds = schema.field("docs").type.value_type
+    docs = pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(values, kinds)], fields=list(kinds))
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.array(unique), pa.array(total), docs)]
+    return pa.RecordBatch.from_arrays([lists[0], lists[1], pa.array([packed]), lists[2]], names=schema.names)
 
 
 def _slice_type(made: T.StructType) -> T.StructType:
@@ -194,7 +196,7 @@ def _short(docs: DataFrame, shared, finish: Finish, made: T.StructType) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(*shared.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             a, b, _ = coder.encode(filled(batch, "text").to_pylist())
             groups = Groups(coder, _ids(b"".join(a)), _ids(b"".join(b)))
             n_a, n_b = (np.array(list(map(len, x)), np.int64) // 4 for x in (a, b))
@@ -281,7 +283,7 @@ def _long(docs: DataFrame, shared, finish: Finish, made: T.StructType, range_byt
     schema, kinds = to_arrow_schema(_slice_type(made)), to_arrow_schema(T.StructType.fromDDL(FRAGMENT))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             rows = [(row, doc_id, part, *x) for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text")))
                     for part, x in enumerate(cut_ranges(text, range_bytes))]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
