@@ -66,9 +66,19 @@ class WordCoder:
             self.known[word] = np.array(found.ids, self.kind).tobytes()
         self.known.update({w: self.known[stem] + self.known[signs] for w, (stem, signs) in parts.items()})
 
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        """The words of a text in lower case, except those that may hold a special token, which is known by its case.
+
+        Methods of bytes fold and split ASCII only.
+        """
+        if b"<|" not in text:
+            return text.lower().split()
+        return [w if b"<|" in w else w.lower() for w in text.split()]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text, with the end id."""
-        split = [t.encode().lower().split() for t in texts]  # of bytes: folds and splits ASCII only
+        split = [self._words(t.encode()) for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHE_SIZE:

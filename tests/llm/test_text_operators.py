@@ -174,7 +174,8 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path, nothing):
     token_files.write_tokens(docs, f"{tmp_path}/all", source, end_id=1)
     plain = Tokenizer.from_file(source)
     ids = {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts}
-    odd = ["don't, a's. (b)... \u00e9\u201d, o'. <|endoftext|> e\u0301; \u0915\u094d! 4', \u00b2%", "It's 42nd, \u00c9t\u00e9\u3000e\u0301 \u4e2d\x1c!", "\x01", " ", "x" * 3000]
+    odd = ["don't, a's. (b)... \u00e9\u201d, o'. <|endoftext|> e\u0301; \u0915\u094d! 4', \u00b2%", "It's 42nd, \u00c9t\u00e9\u3000e\u0301 \u4e2d\x1c!", "\x01", " ", "x" * 3000,
+           "Not <|EndOfText|> but <|endoftext|>, <|StartOfText|>UP"]
     with open(source, encoding="utf-8") as f:
         known = token_files.coder(f.read(), 1).encode(odd)
     assert [np.frombuffer(x, "<u2").tolist() for x in known] == [plain.encode(t, add_special_tokens=False).ids + [1] for t in odd]
