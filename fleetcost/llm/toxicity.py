@@ -26,7 +26,7 @@ from fleetcost.llm.common import filled, text_slices
 LENGTHS = (3, 4, 5)
 BITS = 18
 SAMPLE_ROWS = 1500
-LEAST_TEXTS = 10
+LEAST_SHARE = 0.03
 LEAST_RATIO = 1.0
 STEPS = 80
 PENALTY = 1e-4
@@ -62,7 +62,8 @@ def occurring(texts: list[str], used: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def fit(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Weight of each n-gram hash, and the bias, of a logistic regression on ratio-scaled features.
 
-    N-grams in fewer than ``LEAST_TEXTS`` texts, or about as frequent in both classes, have no weight.
+    N-grams in one text only or in fewer than ``LEAST_SHARE`` of the smaller class's number of texts, and those about as
+    frequent in both classes, have no weight.
     """
     size, y = 1 << BITS, toxic.astype(float)
     if y.min(initial=1) == y.max(initial=0) or not len(y):
@@ -71,7 +72,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     counts = [1 + np.bincount(at[y[row] == k], minlength=size) for k in (0, 1)]
     ratio = np.log(counts[1] / (y.sum() + 2)) - np.log(counts[0] / ((1 - y).sum() + 2))
-    ratio[(counts[0] + counts[1] - 2 < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    ratio[(counts[0] + counts[1] - 2 < max(2, LEAST_SHARE * min(y.sum(), (1 - y).sum()))) | (np.abs(ratio) < LEAST_RATIO)] = 0
     row, at = row[ratio[at] != 0], at[ratio[at] != 0]
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     value, w, b = ratio[at], np.zeros(size), 0.0
