@@ -40,9 +40,11 @@ RANGE_BYTES = 1 << 16
 # Fragments that one task composes at a time.
 FAN = 8
 # Words remembered by each Python worker, but none longer than this, and text bytes handled at once.
-CACHE_SIZE = 250_000
+CACHE_SIZE = 100_000
 LONG_WORD = 100
 SLICE_BYTES = 2 << 20
+# New words encoded as one text.
+TOGETHER = 500
 
 # A space between other text: no token of either tokenizer reaches over its left side.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -83,13 +85,27 @@ class Tokenizers:
         self.changed: set[str] = set()  # words whose tokens stand for other bytes
 
     def _learn(self, words: list[str]) -> None:
-        spaced = [" " + w for w in words]
-        found = zip(words, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(words, num_threads=1))
-        for word, text, a, b in found:
-            data = text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a.ids)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
-                self.changed.add(word)
-            self.words_a[word], self.words_b[word] = np.array(a.ids, "<i4").tobytes(), np.array(b, "<i4").tobytes()
+        """Encode new words; many go as one text where spaces are sure to part them."""
+        plain = [w for w in words if w and w == w.strip()]
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [[w] for w in words if not w or w != w.strip()]
+        while groups:
+            texts, again = [" ".join(g) for g in groups], []
+            for group, text, a, b in zip(groups, texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False),
+                                         self.b.encode(texts, num_threads=1)):
+                data = (" " + text).encode()
+                same = b"".join(map(self.bytes_a.__getitem__, a.ids)) == data == b"".join(map(self.bytes_b.__getitem__, b))
+                if not same and len(group) > 1:
+                    again += [[w] for w in group]
+                    continue
+                if not same:
+                    self.changed.add(group[0])
+                ends = np.cumsum([len(w.encode()) + 1 for w in group])
+                for known, ids, sizes in ((self.words_a, a.ids, self.size_a), (self.words_b, b, self.size_b)):
+                    ids = np.array(ids, "<i4")
+                    cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")).tolist()
+                    packed = ids.tobytes()
+                    known.update(zip(group, (packed[x:y] for x, y in zip([0, *cuts], cuts))))
+            groups = again
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes], list[bool]]:
         """Ids of both tokenizers for a space and each text, and whether they stand for its bytes; if not, there are none."""
@@ -322,7 +338,7 @@ def _long(docs: DataFrame, shared, finish: Finish, made: T.StructType, range_byt
     while last:
         fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN).alias("node")).applyInArrow(merge, FRAGMENT)
         last //= FAN
-    return fragments.mapInArrow(close, _slice_type(made))
+    return stored(fragments, "alignment-fragments").mapInArrow(close, _slice_type(made))  # one Python worker for each task
 
 
 def align(docs: DataFrame, byte_level_path: str, pieces_path: str, finish: Finish = group_text, columns: str = "groups string",
