@@ -156,10 +156,10 @@ def design_two_tiers(facts: DataFrame) -> DataFrame:
     upto = running_totals(values, [], [F.col("equip_value")], {"n": F.col("rows"), "s": F.col("paid")})
     whole = upto.agg(F.max("n").alias("all_n"), F.max_by("s", "n").alias("all_s")).where("all_n is not null")
     n, s, all_n, all_s = F.col("n"), F.col("s"), F.col("all_n"), F.col("all_s")
-    apart = s.cast("double") - n * (all_s.cast("double") / all_n)
+    apart = (s * all_n - all_s * n).cast("double")  # exact before the cast, so that equal payments are no gain at all
     cuts = upto.join(F.broadcast(whole), n <= all_n).select(  # one row of totals
         "n", "s", F.when(n < all_n, F.col("equip_value")).alias("cut"),
-        F.when(n < all_n, apart * apart * all_n / (n.cast("double") * (all_n - n))).alias("gain"))
+        F.when(n < all_n, apart * apart / (n.cast("double") * (all_n - n))).alias("gain"))
     most = F.broadcast(cuts.agg(F.coalesce(F.max("gain"), F.lit(0.0)).alias("most")))
     # Equal errors can differ in the last digits. The row without a gain holds the totals.
     best = cuts.join(most, F.col("gain").isNull() | (F.col("gain") >= F.col("most") * (1 - 1e-12))).agg(
