@@ -69,3 +69,14 @@ def without_value_typos(clean: DataFrame, is_plate: Column) -> DataFrame:
     wrong = (value > 0) & ((2 * value >= TYPO_FACTOR * twice) | (2 * TYPO_FACTOR * value <= twice))
     return clean.join(middle, F.col("plate") == F.col("_plate"), "left").withColumn(
         "equip_value", F.when(F.coalesce(wrong, F.lit(False)), F.lit(0).cast(MONEY)).otherwise(value)).drop("_plate", "_twice")
+
+
+def facts_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows that only one of two versions of the facts has, or whose other columns differ, with the names of these."""
+    others = sorted(c for c in old.columns if c not in keys)
+    both = old.select(*keys, F.struct(*others).alias("old")).join(new.select(*keys, F.struct(*others).alias("new")), keys, "full")
+    differ = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in others)))
+    status = F.when(F.col("old").isNull(), "appears").when(F.col("new").isNull(), "vanishes").when(F.size(differ) > 0, "changes")
+    return both.withColumn("status", status).where("status is not null").select(
+        *keys, "status", F.col("old.current_payment").alias("old_payment"), F.col("new.current_payment").alias("new_payment"),
+        F.when(F.col("status") == "changes", differ).alias("changed"))

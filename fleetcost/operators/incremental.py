@@ -1,16 +1,8 @@
-"""Stored facts and registry lookups kept current by merges, not rebuilds.
-
-Both stores are Parquet tables partitioned by a hash bucket of the plate.
-A merge finds the buckets its new input touches, recomputes just those
-buckets from everything stored for them, and replaces them with Spark's
-dynamic partition overwrite; every other bucket is left as it is.
-Recomputing whole buckets is what keeps a merge equal to a full rebuild:
-the value backfill, the first-non-null labels and the sums all span every
-line of a plate, whenever it arrived.
-
-A merge is idempotent (new lines are those whose ``row_seq`` is not
-stored yet) and crash-safe: facts are replaced before lines, so a merge
-that stops half way is simply redone by the next run.
+"""The stored registry lookup, kept current by refreshes instead of rebuilds.
+
+The store is a Parquet table partitioned by a hash bucket of the plate.  A refresh finds the buckets
+that new or changed workbooks touch, computes them from everything stored for them, and replaces them
+with Spark's dynamic partition overwrite.  Every other bucket is left as it is.
 """
 
 from __future__ import annotations
@@ -21,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcost.functions.ages import AS_OF_YEAR
-from fleetcost.operators import cleaning, enrichment
+from fleetcost.operators import enrichment
 
-# Buckets of the stores; a merge rewrites the buckets its plates fall in.
+# Buckets of the store; a merge rewrites the buckets its plates fall in.
 DEFAULT_BUCKETS = 64
 
 
@@ -33,24 +24,6 @@ def plate_bucket(plate: str = "plate", buckets: int = DEFAULT_BUCKETS):
 
 
 _MONEY = T.DecimalType(38, 6)
-LINE_SCHEMA = T.StructType([
-    T.StructField("row_seq", T.LongType()), T.StructField("file_id", T.LongType()),
-    T.StructField("month", T.StringType()), T.StructField("plate", T.StringType()),
-    T.StructField("amount", _MONEY), T.StructField("equip_value", _MONEY),
-    T.StructField("equip_type", T.StringType()), T.StructField("brand", T.StringType()),
-    T.StructField("model", T.StringType()), T.StructField("manuf_year", T.DoubleType()),
-    T.StructField("model_year", T.DoubleType()), T.StructField("entry_type", T.StringType()),
-    T.StructField("fund", T.StringType()), T.StructField("bucket", T.IntegerType()),
-])
-FACT_SCHEMA = T.StructType([
-    T.StructField("month", T.StringType()), T.StructField("plate", T.StringType()),
-    T.StructField("current_payment", _MONEY), T.StructField("equip_value", _MONEY),
-    T.StructField("equip_type", T.StringType()), T.StructField("brand", T.StringType()),
-    T.StructField("model", T.StringType()), T.StructField("manuf_year", T.DoubleType()),
-    T.StructField("model_year", T.DoubleType()), T.StructField("entry_type", T.StringType()),
-    T.StructField("fund", T.StringType()), T.StructField("age", T.DoubleType()),
-    T.StructField("age_bucket", T.StringType()), T.StructField("bucket", T.IntegerType()),
-])
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("plate", T.StringType()),
     T.StructField("equip_value", _MONEY), T.StructField("manuf_year", T.DoubleType()),
@@ -64,73 +37,6 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
      .partitionBy("bucket").parquet(path))
 
 
-class FactsStore:
-    """Clean ledger lines and the monthly facts built from them, stored by plate bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, lookup: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS, as_of_year: int = AS_OF_YEAR):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.lookup = lookup
-        self.buckets = buckets
-        self.as_of_year = as_of_year
-
-    @property
-    def lines_path(self) -> str:
-        return f"{self.path}/lines"
-
-    @property
-    def facts_path(self) -> str:
-        return f"{self.path}/facts"
-
-    def _staging(self, what: str) -> str:
-        return f"{self.path}/_staging/{what}-{uuid.uuid4().hex[:12]}"
-
-    def lines(self) -> DataFrame:
-        return self.spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
-
-    def facts(self) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.facts_path).select(*enrichment.FACT_COLUMNS)
-
-    def create(self) -> None:
-        """Start an empty store, for facts fed only by merges (a stream, say)."""
-        self.spark.createDataFrame([], LINE_SCHEMA).write.mode("errorifexists") \
-            .partitionBy("bucket").parquet(self.lines_path)
-        self.spark.createDataFrame([], FACT_SCHEMA).write.mode("errorifexists") \
-            .partitionBy("bucket").parquet(self.facts_path)
-
-    def _facts_of(self, lines: DataFrame) -> DataFrame:
-        facts = enrichment.build_facts(lines.drop("bucket"), self.lookup, self.as_of_year)
-        return facts.withColumn("bucket", plate_bucket("plate", self.buckets))
-
-    def build(self, raw: DataFrame) -> None:
-        """Store the facts of ``raw`` ledger lines from scratch."""
-        clean = cleaning.clean_ledger(raw).withColumn("bucket", plate_bucket("plate", self.buckets))
-        clean.write.mode("errorifexists").partitionBy("bucket").parquet(self.lines_path)
-        self._facts_of(self.lines()).write.mode("errorifexists").partitionBy("bucket").parquet(self.facts_path)
-
-    def merge(self, raw: DataFrame) -> int:
-        """Merge newly delivered raw lines; returns the number of new lines."""
-        incoming = cleaning.clean_ledger(raw).withColumn("bucket", plate_bucket("plate", self.buckets))
-        stored = self.lines()
-        # copies share their plate, so comparing within buckets finds them
-        fresh = incoming.join(stored.select("bucket", "row_seq"), ["bucket", "row_seq"], "left_anti")
-        staged_new = self._staging("new-lines")
-        fresh.write.parquet(staged_new)
-        fresh = self.spark.read.schema(LINE_SCHEMA).parquet(staged_new)
-        n_new = fresh.count()
-        if n_new == 0:
-            return 0
-        touched = fresh.select("bucket").distinct()
-        merged = stored.join(F.broadcast(touched), "bucket", "left_semi").unionByName(fresh)
-        staged_lines = self._staging("lines")
-        merged.write.partitionBy("bucket").parquet(staged_lines)
-        lines = self.spark.read.schema(LINE_SCHEMA).parquet(staged_lines)
-        _overwrite_buckets(self._facts_of(lines), self.facts_path)
-        _overwrite_buckets(lines, self.lines_path)
-        return n_new
-
-
 class LookupStore:
     """Per-file registry contributions and the per-plate lookup built from them.
 

@@ -371,3 +371,31 @@ def charge_development(lines: DataFrame) -> DataFrame:
     total = F.sum("amount").over(by_month)
     return grown.select("month", "delay", "n_lines", "amount", known.cast(MONEY).alias("cumulative"),
                         F.when(total != 0, 100 * known.cast("double") / total.cast("double")).alias("pct"))
+
+
+def _printed(value: Column, digits: int) -> Column:
+    """A number with thousands commas, exact halves rounded to the even digit, and no minus sign before zero."""
+    return F.regexp_replace(F.format_number(value, digits), r"^-(0(\.0+)?)$", "$1")
+
+
+def headline_labels(revenue: DataFrame, ages: DataFrame) -> DataFrame:
+    """The headline figures of the revenue and age summaries as printed texts, one row each."""
+    def count(c: Column) -> Column:
+        return _printed(c, 0)
+
+    def plain(c: Column) -> Column:
+        return c.cast("long").cast("string")
+
+    def money(c: Column) -> Column:
+        return F.concat(F.lit("R$ "), _printed(c, 2))
+
+    def rows(summary: DataFrame, labels: dict) -> DataFrame:
+        listed = F.array(*(F.struct(F.lit(name).alias("figure"), label(F.col(name)).alias("label")) for name, label in labels.items()))
+        return summary.select(F.explode(listed).alias("x")).select("x.*")
+
+    return rows(revenue, {
+        "plates": count, "plates_base": count, "mean_value": money, "current_total": money, "simulated_total": money,
+        "pct_change": lambda c: F.concat(F.replace(_printed(c, 1), F.lit(","), F.lit("")), F.lit("%")),
+        "cheaper": plain, "dearer": plain, "unvalued": plain,
+    }).union(rows(ages, {"plates_with_age": count, "plates_with_age_base": count,
+                         "mean_age": lambda c: F.concat(_printed(c, 1), F.lit(" anos"))}))

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.functions.ages import base_year
-from fleetcost.functions.months import billing_year, month_key
+from fleetcost.functions.months import billing_year, month_key, recovered_month
 from fleetcost.functions.text import brand_model, normalize_equipment_type, normalize_plate, parse_brl
-from fleetcost.operators import cleaning, corrections, enrichment, filters, outliers, reports, tariffs
+from fleetcost.operators import cleaning, corrections, enrichment, filters, outliers, periods, reports, tariffs, vehicles
 from fleetcost.operators.imputation import impute_values
-from fleetcost.operators.incremental import FactsStore, LookupStore
+from fleetcost.operators.facts_store import FactsStore
+from fleetcost.operators.incremental import LookupStore
+from fleetcost.operators.registry_history import source_history
 from fleetcost.operators.report_run import write_reports
 from fleetcost.operators.approx import approx_distinct_plates, approx_fleet_kpis, approx_quartiles
 from fleetcost.operators.outlier_report import outlier_report as build_outlier_report
 from fleetcost.plans.fleet import FACET_FIELDS, FILTER_FIELDS, Fleet
 from fleetcost.session import checkpointed, new_work_dir
 from fleetcost.sources import csv_files, ledger_headers, tables
+from fleetcost.sources.registry import conform_registry
 
 
 # ---------------------------------------------------------------------------
@@ -422,13 +425,19 @@ def registry_lookup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.to_timestamp(F.lit(LOOKUP_REFRESH_CUT))
     store = LookupStore(spark, new_work_dir(spark, "lookup-store"))
     early = listing.filter(F.col("modified_at") < cut)
-    store.build(early, fleet.conformed.join(early.select("file_id"), "file_id", "left_semi"))
+    store.build(early, conform_registry(early, fleet.sheets, fleet.cells))
     for _ in range(2):
         changed = store.changed_files(listing)
-        store.refresh(changed, fleet.conformed)
+        store.refresh(changed, conform_registry(changed, fleet.sheets, fleet.cells))  # only these files' cells
     return store.lookup()
 
 
+def registry_source_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry file and plate, the lookup values and years that the file changed when its month was taken in."""
+    fleet = Fleet(spark, tables_dir)
+    return source_history(checkpointed(LookupStore.contributions(fleet.conformed)), fleet.files)
+
+
 # ---------------------------------------------------------------------------
 # Estimates and the full report run
 # ---------------------------------------------------------------------------
@@ -517,3 +526,48 @@ def tariff_break_even(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tariff_design(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-tier tariff that follows today's payments most closely."""
     return tariffs.design_two_tiers(Fleet(spark, tables_dir).priced)
+
+
+def report_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's headline figures as printed texts."""
+    base = checkpointed(Fleet(spark, tables_dir).base)
+    return reports.headline_labels(reports.revenue_summary(base, Fleet.default_filter()), reports.age_kpis(base, Fleet.default_filter()))
+
+
+def ledger_month_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate-months that appear, vanish or change once every line counts in its recovered month; the corrected facts are stored beside."""
+    fleet = Fleet(spark, tables_dir)
+    month = F.coalesce(recovered_month("month_date", "month_label")["month"], "month_label")
+    lookup, path = checkpointed(fleet.lookup), new_work_dir(spark, "corrected-facts")
+    corrected = cleaning.clean_ledger(fleet.raw_ledger.withColumn("month_label", month))
+    enrichment.build_facts(corrected, lookup, fleet.as_of_year).write.parquet(path)
+    standing = enrichment.build_facts(fleet.clean, lookup, fleet.as_of_year)
+    return corrections.facts_changes(standing, spark.read.parquet(path), ["month", "plate"])
+
+
+# ---------------------------------------------------------------------------
+# Vehicles over time
+# ---------------------------------------------------------------------------
+
+def unified_vehicle_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per vehicle, agreed from all ledger lines and registries, written as a table keyed by plate."""
+    fleet, path = Fleet(spark, tables_dir), new_work_dir(spark, "vehicle-base")
+    vehicles.vehicle_base(checkpointed(fleet.clean), fleet.lookup).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fleet_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that join, leave and return to the billing, month by month."""
+    return vehicles.movements(Fleet(spark, tables_dir).clean)
+
+
+def vehicle_year_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly charges of each vehicle."""
+    return vehicles.year_statement(tables.ledger_entries(spark, tables_dir))
+
+
+def fleet_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicles of every period of months, answered from one stored summary for each month."""
+    path = new_work_dir(spark, "month-summaries")
+    periods.month_summaries(Fleet(spark, tables_dir).facts).write.parquet(path)
+    return periods.period_counts(spark.read.parquet(path))

@@ -39,7 +39,7 @@ REFERENCE_QUERIES = [
     "age_distribution", "entry_type_spend", "entry_type_top3", "monthly_invoices", "invoice_amounts",
     "fact_payment_outliers", "fact_payment_outliers_grouped", "facts_upsert", "registry_lookup_refresh",
     "priced_export", "charge_development", "fleet_age_report", "invoice_reconciliation", "tariff_break_even",
-    "tariff_design", "plate_typo_matches", "detail_labels",
+    "tariff_design", "registry_source_history", "plate_typo_matches", "detail_labels",
 ]
 
 

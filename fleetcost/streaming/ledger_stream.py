@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcost.functions.text import MONEY, to_decimal
-from fleetcost.operators.incremental import FactsStore
+from fleetcost.operators.facts_store import FactsStore
 from fleetcost.sources.tables import LEDGER_COLUMNS
 
 LEDGER_SCHEMA = T.StructType([
