@@ -1,14 +1,17 @@
 """Fee tariffs: validation and first-match tier assignment.
 
 A tariff is a short, hand-entered list of value ranges with a monthly fee.
-Its valid tiers are read to the driver once and
-compiled into an ordered ``CASE WHEN`` chain: the first tier (by start, then
-entry position) whose inclusive range holds the value wins.  The chain runs
-inside generated code on every executor with no join or shuffle.
+Its valid tiers are read to the driver once.  The first tier (by start, then
+entry position) whose inclusive range holds the value wins.  A short tariff is
+compiled into an ordered ``CASE WHEN`` chain.  A longer one is cut into disjoint
+intervals with one winner each, among which every value finds its own by binary
+search.  Both run on every executor with no join or shuffle.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -60,6 +63,12 @@ def validate_tariff(tiers: DataFrame) -> DataFrame:
     ).select("tariff_id", "pos", "label", "start", "end", "fee", "valid", "reason", "rank")
 
 
+# Tiers that are tried one after another; generated code has its limits.
+SHORT_TARIFF = 40
+# The step between two amounts.
+LEAST_AMOUNT = Decimal("0.000001")
+
+
 @dataclass(frozen=True)
 class Tier:
     rank: int
@@ -87,10 +96,38 @@ def _money(x: Decimal) -> Column:
     return F.lit(x).cast(MONEY)
 
 
+def disjoint_intervals(tiers: list[Tier]) -> list[tuple[Decimal, Tier | None]]:
+    """The starts of intervals in which one tier wins, or none, in ascending order."""
+    starts = sorted({t.start for t in tiers} | {t.end + LEAST_AMOUNT for t in tiers if t.end is not None})
+    waiting, open_tiers, out = sorted(tiers, key=lambda t: t.start, reverse=True), [], []
+    for start in starts:
+        while waiting and waiting[-1].start <= start:
+            tier = waiting.pop()
+            heapq.heappush(open_tiers, (tier.rank, tier))
+        while open_tiers and open_tiers[0][1].end is not None and open_tiers[0][1].end < start:
+            heapq.heappop(open_tiers)
+        winner = open_tiers[0][1] if open_tiers else None
+        if not out or out[-1][1] is not winner:
+            out.append((start, winner))
+    return out
+
+
+def _interval_search(value: Column, tiers: list[Tier]) -> Column:
+    """``struct(tier, fee)`` of the interval that holds a value: the last one that starts at or below it."""
+    intervals = disjoint_intervals(tiers)
+    starts = F.from_json(F.lit(json.dumps([str(s) for s, _ in intervals])), f"array<{MONEY}>")
+    found = [{"tier": t.label, "fee": str(t.fee)} if t else {"tier": OUTSIDE_TIER, "fee": "0"} for t in (None, *(t for _, t in intervals))]
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(intervals).bit_length()))))
+    upto = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= value, at + step).otherwise(at))
+    return F.get(F.from_json(F.lit(json.dumps(found)), f"array<struct<tier: string, fee: {MONEY}>>"), upto)
+
+
 def tier_expression(value: Column, tiers: list[Tier]) -> Column:
     """``struct(tier, fee)`` of a value under one tariff's ranked valid tiers."""
     no_value = F.struct(F.lit(NO_VALUE_TIER).alias("tier"), _money(Decimal(0)).alias("fee"))
     out = F.when(value.isNull() | (value <= 0), no_value)
+    if len(tiers) > SHORT_TARIFF:
+        return out.otherwise(_interval_search(value, tiers))
     for t in tiers:
         cond = value >= _money(t.start)
         if t.end is not None:

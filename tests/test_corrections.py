@@ -49,6 +49,8 @@ def test_two_tier_design_edges(spark):
     assert design() == []
     assert design((5, 1), (5, 3)) == [(1, 0, None, 2.0, 2)]
     assert design((1, 1), (2, 2), (3, 3)) == [(1, 0, 1, 1.0, 1), (2, 1, None, 2.5, 2)]  # both boundaries fit equally well
+    tenths = [(v, Decimal("0.10")) for v in (1, 2, 3, 4, 5)]
+    assert [(t[1], t[2], t[4]) for t in design(*tenths)] == [(0, 1, 1), (1, None, 4)]  # every boundary fits exactly
     assert design((1, 4), (2, 4), (3, 4)) == [(1, 0, 1, 4.0, 1), (2, 1, None, 4.0, 2)]
 
 
