@@ -27,12 +27,13 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 20
 
-# Symbols and characters for each word, and the share of lines that repeat one before. A limit lies SPREAD times as
-# far from the median as the 0.75 quantile (above) or the 0.25 quantile (below). In texts with fewer words than the
-# language's median, it is wider by the root of the ratio, as means over few words vary more. The given distance is
-# for measures that hardly vary: most texts have no symbols and no repeated lines.
+# Symbols and characters for each word, and the share of lines that repeat one before, each with what it is counted over.
+# A limit lies SPREAD times as far from the median as the 0.75 quantile (above) or the 0.25 quantile (below). In texts with
+# fewer words or lines than the language's median, it is wider by the root of the ratio, as means over few vary more.
+# Where most texts have none, these quantiles are equal. The distance is then the noise of counting: a typical text can't
+# tell a rate below one in its length from zero, and by chance rates vary with the root of it over the text's own length.
 SPREAD = 8.0
-MEASURES = {"n_symbols": 0.1, "word_chars": 0.5, "n_dup_lines": 0.34}
+MEASURES = {"n_symbols": "n_words", "word_chars": "n_words", "n_dup_lines": "n_lines"}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -80,12 +81,12 @@ def text_counts(text: Column) -> Column:
 
 
 def _quantiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """For each group: its median number of words, and an array with the median of every measure and the spread on both sides."""
+    """For each group: an array with the median of every measure and the spread on both sides, and its median lengths."""
     def spread(sketch: str) -> Column:
         at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         return let(at, lambda q: F.struct(q[1].alias("median"), (q[1] - q[0]).alias("below"), (q[2] - q[1]).alias("above")))
-    return sketches.select(*keys, F.kll_sketch_get_quantile_double("n_words", F.lit(0.5)).alias(f"{name}_words"),
-                           F.array(*map(spread, MEASURES)).alias(name))
+    typical = F.struct(*(F.kll_sketch_get_quantile_double(x, F.lit(0.5)).alias(x) for x in ("n_words", "n_lines")))
+    return sketches.select(*keys, F.array(*map(spread, MEASURES)).alias(name), typical.alias(f"{name}_typical"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", whole: bool = False) -> DataFrame:
@@ -102,22 +103,24 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     rows = checkpointed(rows) if whole else stored(rows, "quality-counts")
     n = F.col("counts.n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("counts.n_repeat_words") > MAX_REPEATED * n)
-    measures = {m: F.col(f"counts.{m}") / F.greatest(F.col("n_lines") if m == "n_dup_lines" else n, F.lit(1)) for m in MEASURES}
+    lengths = {"n_words": F.greatest(n, F.lit(1)).cast("double"), "n_lines": F.greatest("n_lines", F.lit(1)).cast("double")}
+    measures = {m: F.col(f"counts.{m}") / lengths[over] for m, over in MEASURES.items()}
 
     good = rows.where(~failed).select("like", "counts", "n_lines").distinct()
-    sketched = {"n_words": n.cast("double"), **measures}
+    sketched = {**lengths, **measures}
     by_source = stored(good.groupBy("like").agg(*(F.kll_sketch_agg_double(v).alias(m) for m, v in sketched.items())), "quality-sketches")
     by_lang = (by_source.groupBy(F.struct("like.lang", F.lit(None).cast("string").alias("source")).alias("like"))
                .agg(*(F.kll_merge_agg_double(m).alias(m) for m in sketched)))
     own, shared = _quantiles(by_source, ["like"], "own"), _quantiles(by_lang, ["like.lang"], "shared")
     limits = stored(own.join(shared, F.col("like.lang").eqNullSafe(F.col("lang")))
-                    .select(F.col("like").alias("group"), "own", "shared", "shared_words"), "quality-limits")
+                    .select(F.col("like").alias("group"), "own", "shared", "shared_typical"), "quality-limits")
 
     within = F.lit(True)
-    wider = SPREAD * F.sqrt(F.greatest(F.col("shared_words") / F.greatest(n, F.lit(1)), F.lit(1.0)))
     for i, (m, value) in enumerate(measures.items()):
+        length, typical = lengths[MEASURES[m]], F.col("shared_typical")[MEASURES[m]]
+        wider, noise = F.sqrt(F.greatest(typical / length, F.lit(1.0))), 1 / F.sqrt(typical * length)
         for group in (F.col("own")[i], F.col("shared")[i]):
-            below, above = (F.greatest(wider * F.greatest(group[side], F.col("shared")[i][side]), F.lit(MEASURES[m])) for side in ("below", "above"))
+            below, above = (SPREAD * F.greatest(wider * F.greatest(group[side], F.col("shared")[i][side]), noise) for side in ("below", "above"))
             within = within & value.between(group["median"] - below, group["median"] + above)
     return (rows.join(limits, F.col("like").eqNullSafe(F.col("group")), "left")
             .select("row.*", "counts.*", failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept")))
