@@ -52,7 +52,7 @@ LABELLED = [
     (5, 0.0, 45, 0.0, 20, 0.0, 1, 1, 0), (40, 0.0, 3, 1.0, 50, 0.0, 0, 1, 0), (80, 0.1, 60, 0.0, 0, 0.0, 0, 1, 0),
     (8, 0.0, 9, 0.0, 60, 0.0, 1, 0, 1), (1, 0.0, 60, 0.0, 70, 0.0, 1, 0, 1), (2, 0.0, 1, 0.0, 1, 0.0, 1, 0, 1),
     (120, 0.0, 8, 0.0, 35, 0.0, 1, 0, 1), (30, 0.1, 120, 0.0, 9, 0.0, 1, 0, 1), (3, 1.0, 50, 0.0, 40, 0.0, 1, 0, 1),
-    (45, 0.4, 30, 0.1, 0, 0.0, 1, 0, 1), (6, 0.5, 20, 0.0, 25, 0.0, 1, 0, 1), (1, 1.0, 1, 1.0, 80, 0.0, 1, 0, 1),
+    (45, 0.4, 30, 0.1, 0, 0.0, 1, 0, 1), (6, 0.5, 20, 0.0, 25, 0.0, 1, 0, 1),
     (12, 0.0, 2, 1.0, 9, 0.0, -1, 0, 0), (3, 1.0, 4, 1.0, 3, 1.0, -1, 0, 0), (30, 0.0, 60, 0.0, 5, 0.0, -1, 0, 0),
     (7, 0.0, 80, 0.0, 0, 0.0, -1, 0, 0), (50, 0.3, 2, 1.0, 8, 0.0, -1, 0, 0), (1, 0.0, 1, 1.0, 1, 0.0, -1, 0, 0),
     (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 4, 0.9, 0, 0, 0), (15, 0.9, 3, 1.0, 70, 0.0, 0, 0, 0),
@@ -70,6 +70,15 @@ LABELLED = [
     (35, 0.0, 1, 0.0, 60, 0.0, 1, 0, 1), (15, 0.0, 60, 0.0, 2, 1.0, 1, 0, 1), (4, 0.0, 40, 0.0, 0, 0.0, 1, 0, 1),
     (30, 0.0, 3, 0.0, 45, 0.0, 0, 0, 1), (75, 0.0, 4, 0.0, 80, 0.0, 0, 0, 1), (55, 0.0, 2, 1.0, 35, 0.0, 0, 0, 1),
     (20, 0.0, 2, 1.0, 45, 0.0, -1, 0, 0), (10, 0.0, 4, 0.0, 70, 0.0, -1, 0, 0), (40, 0.0, 1, 1.0, 20, 0.0, -1, 0, 0),
+    # Lists of links in the article's own element: only their neighbours tell them from a linked line of the text.
+    (3, 1.0, 4, 1.0, 5, 1.0, 1, 0, 0), (6, 1.0, 3, 1.0, 2, 1.0, 1, 0, 0), (8, 1.0, 7, 1.0, 9, 1.0, 1, 0, 0), (4, 1.0, 6, 1.0, 3, 1.0, 1, 0, 0),
+    (5, 1.0, 40, 0.0, 4, 1.0, 1, 0, 0), (3, 1.0, 70, 0.0, 6, 1.0, 1, 0, 0), (7, 1.0, 2, 0.0, 5, 1.0, 1, 0, 0),
+    (6, 1.0, 5, 1.0, 0, 0.0, 1, 0, 0), (4, 1.0, 8, 1.0, 50, 0.0, 1, 0, 0), (9, 1.0, 3, 1.0, 35, 0.0, 1, 0, 0),
+    (7, 1.0, 60, 0.0, 45, 0.0, 1, 0, 1), (12, 1.0, 35, 0.0, 80, 0.0, 1, 0, 1), (5, 1.0, 70, 0.1, 0, 0.0, 1, 0, 1),
+    (40, 0.1, 3, 1.0, 5, 1.0, 1, 0, 1), (60, 0.0, 6, 1.0, 4, 1.0, 1, 0, 1), (30, 0.2, 5, 1.0, 0, 0.0, 1, 0, 1), (9, 0.0, 4, 1.0, 6, 1.0, 1, 0, 1),
+    (3, 0.0, 4, 0.0, 7, 0.0, 1, 0, 1), (5, 0.0, 2, 1.0, 3, 0.0, 1, 0, 1), (2, 0.0, 6, 0.0, 50, 0.0, 1, 0, 1), (4, 0.0, 5, 1.0, 4, 1.0, 1, 0, 1),
+    (45, 0.0, 60, 0.0, 4, 1.0, 1, 0, 1), (50, 0.0, 4, 1.0, 6, 0.0, 1, 0, 1), (3, 0.0, 1, 0.0, 2, 1.0, 1, 0, 1), (1, 0.0, 3, 0.0, 2, 0.0, 1, 0, 1),
+    (8, 1.0, 5, 0.0, 40, 0.0, 1, 0, 1), (6, 1.0, 12, 0.0, 30, 0.0, 1, 0, 1), (10, 1.0, 2, 0.0, 20, 0.0, 1, 0, 1), (4, 1.0, 18, 0.1, 60, 0.0, 1, 0, 1),
     (8, 0.0, 60, 0.0, 40, 0.0, 1, 1, 0), (15, 0.0, 20, 0.0, 90, 0.0, 0, 1, 0), (100, 0.0, 90, 0.0, 30, 0.0, -1, 1, 0),
 ]
 

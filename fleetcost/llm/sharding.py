@@ -1,11 +1,11 @@
 """Placement of documents in a weighted tree of regions, racks and shards.
 
-A document descends from the root.  At each level every child draws a number
-from a hash of its name and the document's id, exponentially distributed with the
-child's weight as rate, and the smallest draw wins.  The smallest of such draws is again
-distributed like one with the sum of their weights, so a region that gains a shard
-keeps its own draw and gets the new shard's draw beside it: a document
-moves only if the new shard itself wins, and only into that shard.
+For each document every shard draws a number from a hash of its own number and the
+document's id, exponentially distributed with the shard's weight as rate.  A rack's or region's
+draw is the smallest in it, so it is distributed like one with the sum of their weights, and a document
+descends from the root to the child with the smallest draw at each level.  A shard that joins, in any
+rack, leaves all other draws as they are: a document moves only if the new shard wins, and only
+into that shard.  The same holds for a heavier shard, and for every later shard.
 
 The id and the shard count decide, so repeated ids share a shard.  Null ids
 count as one id.  Null texts have no bytes.  Slots number the rows of each shard
@@ -19,35 +19,40 @@ from pyspark.sql import functions as F
 
 from fleetcost.llm.common import stored
 
-# Shards of each rack of each region.
-TREE = [[4, 4, 4], [4, 4, 4]]
+# For each rack of each region, its shards by number, with their weights.
+Tree = list[list[dict[int, float]]]
+TREE: Tree = [[{4 * (3 * region + rack) + k: 1.0 for k in range(4)} for rack in range(3)] for region in range(2)]
 
 # Bytes that each document takes besides its text, and rows numbered by one task.
 ROW_BYTES = 8
 PART_ROWS = 100_000
 
 
-def draws(doc_id: Column, level: str, parent: Column, weights: Column) -> Column:
-    """For each child, in a struct with its number: a draw that is the same each time for an id and a child."""
-    def draw(weight: Column, child: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(level), parent, child, doc_id), 11)
-        return F.struct((-F.log((bits + 0.5) / float(1 << 53)) / weight).alias("draw"), child.alias("child"))
-    return F.transform(weights, draw)
+def grown(tree: Tree, region: int = -1, rack: int = -1, weight: float = 1.0) -> Tree:
+    """``tree`` with one more shard in a rack; it gets the next free number."""
+    new = max(shard for racks in tree for shards in racks for shard in shards) + 1
+    out = [[dict(shards) for shards in racks] for racks in tree]
+    out[region][rack][new] = weight
+    return out
 
 
-def with_shards(rows: DataFrame, tree: list[list[int]] = TREE) -> DataFrame:
+def descend(doc_id: Column, tree: Tree) -> Column:
+    """The shard that a document descends to."""
+    def draw(shard: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(shard["shard"], doc_id), 11)
+        return F.struct((-F.log((bits + 0.5) / float(1 << 53)) / shard["weight"]).alias("draw"), shard["shard"].alias("shard"))
+
+    def leaf(shard: int, weight: float) -> Column:
+        return F.struct(F.lit(shard).alias("shard"), F.lit(float(weight)).alias("weight"))
+
+    regions = F.array(*(F.array(*(F.array(*(leaf(*s) for s in shards.items())) for shards in racks if shards)) for racks in tree if any(racks)))
+    smallest = F.transform(regions, lambda racks: F.array_min(F.transform(racks, lambda shards: F.array_min(F.transform(shards, draw)))))
+    return F.array_min(smallest)["shard"]
+
+
+def with_shards(rows: DataFrame, tree: Tree = TREE) -> DataFrame:
     """``rows`` with the ``shard`` that each ``doc_id`` descends to, and its ``grown_shard`` once one more has joined."""
-    doc_id, new = F.col("doc_id"), sum(map(sum, tree))
-    racks = F.array(*(F.array(*map(F.lit, r)) for r in tree))
-    first = F.array(*(F.array(*(F.lit(sum(map(sum, tree[:r])) + sum(tree[r][:k])) for k in range(len(tree[r])))) for r in range(len(tree))))
-    region, rack = F.col("_region.child"), F.col("_rack")
-    one = F.array(F.lit(1))
-    rows = rows.withColumn("_region", F.array_min(draws(doc_id, "region", F.lit(0), F.array(*(F.lit(sum(r)) for r in tree)))))
-    rows = rows.withColumn("_rack", F.array_min(draws(doc_id, "rack", region, racks[region]))["child"])
-    shards = F.array_repeat(F.lit(1), racks[region][rack])
-    rows = rows.withColumn("shard", first[region][rack] + F.array_min(draws(doc_id, "shard", first[region][rack], shards))["child"])
-    joined = draws(doc_id, "shard", F.lit(new), one)[0]["draw"] < F.col("_region.draw")
-    return rows.withColumn("grown_shard", F.when(joined, F.lit(new)).otherwise(F.col("shard"))).drop("_region", "_rack")
+    return rows.withColumns({"shard": descend(F.col("doc_id"), tree), "grown_shard": descend(F.col("doc_id"), grown(tree))})
 
 
 def place(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,10 +7,13 @@ contexts of zero to ``ORDER - 1`` characters, each as far as it was seen.  The d
 of the log-likelihoods per character is compared with a limit, which is
 calibrated so that at most ``MAX_LOST`` of the accepted URLs lie beyond it.
 
-The models learn from every URL in the table.  Rejected are those that a rule blocks and
-hosts with a word of ``SPAM_WORDS``; all others are accepted.  The models are exact counts
-of n-grams in a table that grows with the URLs; these are scored by a join with it.  Null URLs and those without ``://`` have an empty host and path and no
-rule; the models allow what is empty.  Without examples of both kinds all is allowed.
+The models learn from every URL in the table.  Examples of rejected URLs are those whose host has a
+word of ``REJECTED_WORDS``; all others stand for what is accepted.  Rules don't label examples: they may block a
+language or a part of a site, which says nothing about the characters of bad URLs.  A host without such a word is
+blocked if its characters resemble those that have one.  The models are exact counts of n-grams in a
+table that grows with the URLs; these are scored by a join with it.  Null URLs and those without ``://``
+have an empty host and path and no rule; the models allow what is empty.  Without examples of both kinds
+all is allowed.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ COMMON = 1e-4
 # Log-odds are summed as whole numbers of this unit, so that the order of the sum doesn't matter.
 UNIT = 2.0**-32
 MAX_LOST = 0.01
-SPAM_WORDS = ["adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx"]
+# Parts of host names that mark gambling, adult, medicine, advertising and spam sites.
+REJECTED_WORDS = ["ads", "adserver", "adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam", "tracker", "viagra", "xxx"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -99,11 +103,11 @@ def judge(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url
     host, path = host_and_path(F.col(url))
     rows = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     host, path = F.col("host"), F.col("path")
-    spam = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, SPAM_WORDS)))
+    rejected = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, REJECTED_WORDS)))
     ruled = matching_rule(host, path, rules, value=True)
     rows = stored(rows.select("*", matching_rule(host, path, rules).alias("rule"), ruled.alias("ruled"), F.concat(host, path).alias("text"),
                               F.monotonically_increasing_id().alias("row"),
-                              (spam | F.coalesce(ruled == "block", F.lit(False))).alias("rejected")), "urls")
+                              rejected.alias("rejected")), "urls")
     counts = train(rows.select("text", "rejected"))
     totals = counts.where("n = 1").agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first().asDict()
     scored = stored(rows.join(score(rows.select("row", "text"), counts, totals), "row"), "url-scores")

@@ -201,6 +201,39 @@ def test_one_more_shard_takes_rows_only_into_itself(spark, docs, nothing):
     assert sharding.place(nothing).count() == 0
 
 
+def test_a_tree_that_grows_again_and_again_keeps_the_law(spark):
+    rows, tree, trees = spark.range(5000).select(F.col("id").alias("doc_id")), sharding.TREE, []
+    for region, rack, weight in ((0, 1, 1.0), (1, 0, 2.0), (0, 2, 0.5), (1, 2, 1.0)):
+        trees.append(tree)
+        tree = sharding.grown(tree, region, rack, weight)
+    heavier = [[dict(shards) for shards in racks] for racks in tree]
+    heavier[0][0][2] = 3.0
+    got = rows.select(*(sharding.descend(F.col("doc_id"), t).alias(f"t{i}") for i, t in enumerate([*trees, tree, heavier]))).toPandas()
+    for i, new in enumerate((24, 25, 26, 27, 2)):
+        moved = got[got[f"t{i}"] != got[f"t{i + 1}"]]
+        assert len(moved) > 40 and set(moved[f"t{i + 1}"]) == {new}
+    assert (got.t4 == 25).sum() > 1.4 * (got.t4 == 24).sum() > 1.4 * (got.t4 == 26).sum()
+
+
+def test_page_table_with_odd_rows(spark):
+    page = "<nav><a href=/>Home</a></nav><article><p>One two.</article>"
+    rows = [(1, page, "old", 1), (1, page, "old", 1), (2, None, None, None), (3, "", "x", 2), (4, "plain " * 200_000, "x", 3)]
+    df = spark.createDataFrame(rows, "page_id long, html string, Text string, n_chars int")
+    got = html_text.extract(df)
+    assert got.columns == ["page_id", "n_chars", "text"]
+    assert sorted((r.page_id, len(r.text)) for r in got.collect()) == [(1, 8), (1, 8), (2, 0), (3, 0), (4, 1_199_999)]
+    assert html_text.extract(df.limit(0)).count() == 0
+
+
+def test_link_lists_in_the_article_go_and_linked_lines_stay():
+    """Made-up pages with every part in one article element, so that only words, links and neighbours differ."""
+    words = lambda n, w: " ".join(f"{w}{i}" for i in range(n))
+    text, link = [words(60, "a"), words(45, "b"), words(50, "c")], "<a href=/x>See the full report here</a>"
+    links = "".join(f"<li><a href=/{w}>{words(4, w)}</a></li>" for w in "uvwxyz")
+    assert html_text.main_text(f"<article><p>{text[0]}<p>{text[1]}<ul>{links}</ul><p>{text[2]}</article>") == " ".join(text)
+    assert html_text.main_text(f"<article><p>{text[0]}<p>{link}<p>{text[2]}</article>") == f"{text[0]} See the full report here {text[2]}"
+
+
 def test_main_text_leaves_out_everything_else():
     page = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
       <header><a href="/">Home</a></header><div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1>
@@ -254,6 +287,14 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge(df.limit(0), rules).count() == 0
 
 
+def test_a_rule_for_a_language_says_nothing_about_other_urls(spark):
+    """Made-up hosts: a rule blocks the German pages of one, and those of the others stay."""
+    rows = [(i, f"https://www.garden{i % 9}.{'com' if i % 3 else 'net'}/{'de' if i % 2 else 'en'}/{i}") for i in range(400)]
+    rows += [(i, f"http://casino-{i % 5}.net/en/{i}") for i in range(400, 440)]
+    got = {r.page_id: r for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string"), {"com/de/": "block"}).collect()}
+    assert all((r.verdict == "block") == (i >= 400 or r.rule is not None) for i, r in got.items())
+
+
 def test_url_models_count_every_ngram(spark):
     """Made-up URLs with more different n-grams than a small table has room for, against plain counts and probabilities."""
     rnd = random.Random(4)
