@@ -1,79 +1,99 @@
 """Estimated market values for vehicles the ledger and registries leave without one.
 
-A vehicle's value is estimated as the median value of valued vehicles that
-look like it, backing off from the most specific description to the most
-general one until enough valued vehicles share it:
-
-    type, brand, model, model year  ->  type, brand, model  ->  type, brand
-    ->  type  ->  the whole fleet
-
-Medians come from mergeable quantile sketches per group, so the model is a
-set of grouped aggregates over the valued fleet; estimating is a left join
-per level.  The per-group tables are bounded by the catalogue of models,
-not by the number of vehicles or lines.
+An estimate is a price for the vehicle's type, brand and model, times a factor for the
+year it was built in.  Both come from medians over the valued fleet.  The price starts at the median
+of the whole fleet and is drawn towards that of the type, the brand and the model in turn, by as much as the
+number of valued vehicles behind each supports.  The factor says what vehicles of a year cost compared with
+the price of their model.  It starts at 1 and is drawn in the same way towards the year's median and that of
+the year and type.
+
+The medians are grouped aggregates, bounded by the catalogue of models and years.  They are joined with
+the distinct descriptions of the vehicles to estimate, so that a common type doesn't
+gather many vehicles in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Descriptions from most to least specific.
-LEVELS = [
-    ["equip_type", "brand", "model", "model_year"],
-    ["equip_type", "brand", "model"],
-    ["equip_type", "brand"],
-    ["equip_type"],
-    [],
-]
-# Valued vehicles a description needs before its median is trusted; the whole fleet needs none.
-MIN_SUPPORT = 3
+from fleetcost.session import checkpointed
+
+# Descriptions from general to specific; ``fleet`` is the same for all vehicles.
+PRICE_LEVELS = [["fleet"], ["equip_type"], ["equip_type", "brand"], ["equip_type", "brand", "model"]]
+YEAR_LEVELS = [["built"], ["equip_type", "built"]]
+DESCRIPTION = ["fleet", "equip_type", "brand", "model", "built"]
+
+# A group's median counts as many times as it has vehicles, the more general estimate this many times.
+PRIOR_VEHICLES = 2.0
 MEDIAN_ACCURACY = 1_000
 
 
+class ValueModel(NamedTuple):
+    """Median and number of vehicles of every group, for each of the levels."""
+
+    prices: list[DataFrame]
+    factors: list[DataFrame]
+
+
 def vehicles(facts: DataFrame) -> DataFrame:
-    """One row per plate: its largest value and its description in its first month."""
-    first = F.min_by(F.struct("equip_type", "brand", "model", "model_year"), F.col("month"))
-    return facts.groupBy("plate").agg(F.max("equip_value").alias("equip_value"), first.alias("_d")).select(
-        "plate", "equip_value", "_d.equip_type", "_d.brand", "_d.model", "_d.model_year")
-
-
-def _level_key(keys: list[str]) -> Column:
-    return F.lit("|".join(keys) or "fleet")
-
-
-def fit(valued: DataFrame, min_support: int = MIN_SUPPORT) -> list[DataFrame]:
-    """Per level: the median value and support of each description with enough vehicles."""
-    x = valued.select("*", F.col("equip_value").cast("double").alias("_v"))
-    models = []
-    for i, keys in enumerate(LEVELS):
-        g = x.groupBy(*keys) if keys else x.groupBy()
-        stats = g.agg(F.percentile_approx("_v", 0.5, MEDIAN_ACCURACY).alias(f"_m{i}"),
-                      F.count(F.lit(1)).alias(f"_n{i}"))
-        models.append(stats.filter(F.col(f"_n{i}") >= (min_support if keys else 1)))
-    return models
-
-
-def predict(targets: DataFrame, models: list[DataFrame]) -> DataFrame:
-    """Targets with ``estimated_value``, the ``basis`` it came from and its ``support``."""
-    out = targets.withColumn("_fleet", F.lit(0))
-    for keys, model in zip(LEVELS, models):
-        if keys:
-            out = out.join(model, keys, "left")
-        else:
-            # the fleet-wide median is a single row
-            out = out.join(F.broadcast(model.withColumn("_fleet", F.lit(0))), "_fleet", "left")
-    est = F.coalesce(*[F.col(f"_m{i}") for i in range(len(LEVELS))])
-    basis = F.coalesce(*[F.when(F.col(f"_m{i}").isNotNull(), _level_key(k)) for i, k in enumerate(LEVELS)])
-    support = F.coalesce(*[F.when(F.col(f"_m{i}").isNotNull(), F.col(f"_n{i}")) for i in range(len(LEVELS))])
-    drop = [c for i in range(len(LEVELS)) for c in (f"_m{i}", f"_n{i}")] + ["_fleet"]
-    return out.withColumns({"estimated_value": est, "basis": basis, "support": support}).drop(*drop)
-
-
-def impute_values(facts: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """One row per plate: its largest value and years, its description in its first month, and the year it was built in.
+
+    A model year is taken to be the one after the year of manufacture.  ``built`` is 0 where neither is known.
+    """
+    first = F.min_by(F.struct("equip_type", "brand", "model"), F.col("month"))
+    year = lambda c: F.max(F.when(F.col(c) > 0, F.col(c))).alias(c)
+    built = F.coalesce(F.col("manuf_year"), F.col("model_year") - 1, F.lit(0)).cast("int")
+    return (facts.groupBy("plate").agg(F.max("equip_value").alias("equip_value"), first.alias("_d"), year("manuf_year"), year("model_year"))
+            .select("plate", "equip_value", "_d.*", "manuf_year", "model_year", built.alias("built"), F.lit(0).alias("fleet")))
+
+
+def _medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, MEDIAN_ACCURACY).alias("_median"), F.count(value).alias("_n"))
+
+
+def _refined(rows: DataFrame, estimate: str, levels: list[list[str]], medians: list[DataFrame]) -> DataFrame:
+    """``rows`` with ``estimate`` drawn towards each level's median; ``basis`` and ``support`` tell the last level that had one."""
+    own, n = F.col("_median"), F.col("_n")
+    for keys, groups in zip(levels, medians):
+        blended = (n * own + PRIOR_VEHICLES * F.col(estimate)) / (n + PRIOR_VEHICLES)
+        rows = rows.join(groups, keys, "left").withColumns({
+            estimate: F.coalesce(blended, own, estimate),
+            "basis": F.when(n.isNotNull(), "|".join(keys)).otherwise(F.col("basis")),
+            "support": F.coalesce(n, "support"),
+        }).drop("_median", "_n")
+    return rows
+
+
+def _priced(rows: DataFrame, prices: list[DataFrame]) -> DataFrame:
+    """The distinct descriptions of ``rows`` with their ``price``."""
+    start = {"price": F.lit(None).cast("double"), "basis": F.lit(None).cast("string"), "support": F.lit(None).cast("long")}
+    return _refined(rows.select(*DESCRIPTION).distinct().withColumns(start), "price", PRICE_LEVELS, prices)
+
+
+def fit(valued: DataFrame) -> ValueModel:
+    """Learn from ``vehicles`` with a positive value."""
+    valued = valued.withColumn("_value", F.col("equip_value").cast("double"))
+    prices = [_medians(valued, keys, "_value") for keys in PRICE_LEVELS]
+    compared = (valued.where("built > 0").join(_priced(valued, prices).select(*DESCRIPTION, "price"), DESCRIPTION)
+                .withColumn("_factor", F.col("_value") / F.col("price")))
+    return ValueModel(prices, [_medians(compared, keys, "_factor") for keys in YEAR_LEVELS])
+
+
+def predict(targets: DataFrame, model: ValueModel) -> DataFrame:
+    """``targets`` with ``estimated_value``, and the ``basis`` of its price with the vehicles in ``support`` of it."""
+    priced = _priced(targets, model.prices)
+    aged = _refined(priced.select(*DESCRIPTION, F.lit(1.0).alias("factor"), "basis", "support"), "factor", YEAR_LEVELS, model.factors)
+    estimates = priced.join(aged.select(*DESCRIPTION, "factor"), DESCRIPTION).select(
+        *DESCRIPTION, (F.col("price") * F.col("factor")).alias("estimated_value"), "basis", "support")
+    return targets.join(estimates, DESCRIPTION, "left")
+
+
+def impute_values(facts: DataFrame) -> DataFrame:
     """Estimated values for every plate whose facts carry no positive value."""
-    v = vehicles(facts)
-    valued = v.filter(F.col("equip_value") > 0)
-    unvalued = v.filter(~(F.coalesce(F.col("equip_value"), F.lit(0)) > 0))
-    return predict(unvalued, fit(valued, min_support)).select(
-        "plate", "equip_type", "brand", "model", "model_year", "estimated_value", "basis", "support")
+    fleet = checkpointed(vehicles(facts))
+    has_value = F.coalesce(F.col("equip_value") > 0, F.lit(False))
+    return predict(fleet.where(~has_value), fit(fleet.where(has_value))).select(
+        "plate", "equip_type", "brand", "model", "manuf_year", "model_year", "estimated_value", "basis", "support")

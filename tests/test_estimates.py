@@ -5,26 +5,46 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetcost.operators import approx, imputation
 from fleetcost.plans.fleet import Fleet
+from fleetcost.session import checkpointed
 
 
-def test_imputation_beats_the_fleet_median_on_held_out_vehicles(spark, data_root):
-    facts = Fleet(spark, os.path.join(data_root, "sf0.01")).facts
-    v = imputation.vehicles(facts).filter(F.col("equip_value") > 0)
-    held_out = F.xxhash64("plate") % 5 == 0
-    train, test = v.filter(~held_out), v.filter(held_out)
-    pred = imputation.predict(test, imputation.fit(train)).select(
-        F.col("equip_value").cast("double").alias("truth"), "estimated_value").collect()
-    truth = np.array([r.truth for r in pred])
-    est = np.array([r.estimated_value for r in pred])
-    fleet_median = float(np.median([r.equip_value for r in train.select(F.col("equip_value").cast("double")).collect()]))
-    err_model = np.median(np.abs(est - truth) / truth)
-    err_flat = np.median(np.abs(fleet_median - truth) / truth)
-    assert len(pred) > 20 and np.all(~np.isnan(est))
-    assert err_model < err_flat
+@pytest.fixture(scope="module")
+def valued(spark, data_root):
+    """Valued vehicles, and whether each is held out."""
+    facts = Fleet(spark, os.path.join(data_root, "sf0.1")).facts
+    return checkpointed(imputation.vehicles(facts).filter(F.col("equip_value") > 0).withColumn("held_out", F.xxhash64("plate") % 5 == 0))
+
+
+def test_imputation_beats_plain_medians_on_held_out_vehicles(valued):
+    train, test = valued.filter("not held_out"), valued.filter("held_out")
+    columns = ["plate", "equip_type", "brand", "model"]
+    pred = imputation.predict(test, imputation.fit(train)).select(*columns, F.col("equip_value").cast("double").alias("truth"), "estimated_value").toPandas()
+    assert len(pred) == test.count() > 500 and pred.estimated_value.notna().all()
+    known = train.select(*columns, F.col("equip_value").cast("double").alias("value")).toPandas()
+    flat = np.full(len(pred), known.value.median())
+    by_model = pred.merge(known.groupby(columns[1:])["value"].median().reset_index(), on=columns[1:], how="left").value.fillna(flat[0])
+    error = lambda estimates: np.median(np.abs(np.asarray(estimates) - pred.truth) / pred.truth)
+    assert error(pred.estimated_value) < 0.8 * error(by_model) < error(flat)
+
+
+def test_imputation_of_odd_vehicles(spark):
+    """Made-up facts: a model seen once or never, a vehicle without years, and a fleet without any value."""
+    schema = "month string, plate string, equip_value double, equip_type string, brand string, model string, manuf_year double, model_year double"
+    rows = [("a", f"V{i}", 100.0, "CAVALO", "B", "M", 2015.0, None) for i in range(8)] + [("a", f"N{i}", 200.0, "CAVALO", "B", "M", None, 2021.0) for i in range(8)]
+    rows += [("a", "OLD", None, "CAVALO", "B", "M", 2015.0, 2016.0), ("a", "NEW", 0.0, "CAVALO", "B", "M", 2020.0, None),
+             ("a", "PLAIN", None, "CAVALO", "B", "M", None, 0.0), ("a", "OTHER", None, "VUC", "X", "Y", 1990.0, None)]
+    facts = spark.createDataFrame(rows, schema)
+    got = {r.plate: r for r in imputation.impute_values(facts).collect()}
+    assert set(got) == {"OLD", "NEW", "PLAIN", "OTHER"}
+    assert got["OLD"].estimated_value < got["NEW"].estimated_value and got["OLD"].support == 16
+    assert 100 <= got["PLAIN"].estimated_value <= 200 and got["OTHER"].basis == "fleet"
+    alone = imputation.impute_values(facts.where("plate = 'OLD'")).collect()
+    assert [(r.plate, r.estimated_value) for r in alone] == [("OLD", None)]
 
 
 def test_sketch_counts_stay_within_two_percent(spark, data_root):
