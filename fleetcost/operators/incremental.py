@@ -1,81 +1,49 @@
 """The stored registry lookup, kept current by refreshes instead of rebuilds.
 
-The store is a Parquet table partitioned by a hash bucket of the plate.  A refresh finds the buckets
-that new or changed workbooks touch, computes them from everything stored for them, and replaces them
-with Spark's dynamic partition overwrite.  Every other bucket is left as it is.
+A refresh takes in the new and changed workbooks.  It adds what each of them says about its plates, and the lookup
+rows of the plates that they name or named before.  Nothing written earlier is changed: of each workbook
+and of each plate, the latest refresh counts.  A plate that no workbook names any more is stored as gone.
+
+A refresh counts once its workbooks are in the log.  They are written last, as one file, so a crash at any
+point leaves the earlier lookup, and the refresh is simply run again.  One job writes at a time.
+
+Rows lie in buckets by a hash of the plate, and a refresh aggregates only the buckets of its plates.  After
+``MOST_REFRESHES`` the store is written whole again, with as many buckets as its size asks for.  Older
+folders stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcost.operators import enrichment
+from fleetcost.session import checkpointed
 
-# Buckets of the store; a merge rewrites the buckets its plates fall in.
-DEFAULT_BUCKETS = 64
-
+ROWS_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS = 8
+MOST_REFRESHES = 20
 
-def plate_bucket(plate: str = "plate", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(plate)), F.lit(buckets)).cast("int")
+_BEST = "plate string, equip_value decimal(38,6), manuf_year double, model_year double"
+CONTRIBUTIONS = f"file_id long, {_BEST}, refresh string, bucket int"
+LOOKUP = f"{_BEST}, gone boolean, refresh string, bucket int"
+LOG = "number long, refresh string, buckets int, whole boolean, file_id long, modified_at timestamp"
+LOOKUP_COLUMNS = ["plate", "equip_value", "manuf_year", "model_year"]
 
 
-_MONEY = T.DecimalType(38, 6)
-CONTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()), T.StructField("plate", T.StringType()),
-    T.StructField("equip_value", _MONEY), T.StructField("manuf_year", T.DoubleType()),
-    T.StructField("model_year", T.DoubleType()), T.StructField("has_value", T.BooleanType()),
-    T.StructField("has_years", T.BooleanType()), T.StructField("bucket", T.IntegerType()),
-])
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _best(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.max(c).alias(c) for c in LOOKUP_COLUMNS[1:]))
 
 
 class LookupStore:
-    """Per-file registry contributions and the per-plate lookup built from them.
-
-    A plate's lookup row is the maximum over its per-file contributions, so
-    a refresh replaces the contributions of new or changed files and
-    re-aggregates only the plate buckets those files touch (before or after
-    the change).
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def contributions_path(self) -> str:
-        return f"{self.path}/contributions"
-
-    @property
-    def lookup_path(self) -> str:
-        return f"{self.path}/lookup"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.path}/files"
-
-    def lookup(self) -> DataFrame:
-        return self.spark.read.parquet(self.lookup_path).filter(F.col("plate").isNotNull()) \
-            .select("plate", "equip_value", "manuf_year", "model_year")
+    """What every registry workbook says about its plates, and the lookup built from it, below ``path``."""
 
-    @staticmethod
-    def _with_markers(df: DataFrame, touched: DataFrame) -> DataFrame:
-        """Add one null-plate row per touched bucket, so a bucket left without plates is
-        still rewritten (and emptied) by the dynamic partition overwrite."""
-        markers = touched.select(*[
-            F.col("bucket") if c == "bucket" else F.lit(None).cast(t).alias(c)
-            for c, t in df.dtypes
-        ])
-        return df.unionByName(markers)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        """``buckets`` fixes their number; otherwise it follows the size of the store."""
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
 
     @staticmethod
     def contributions(conformed: DataFrame) -> DataFrame:
@@ -89,51 +57,88 @@ class LookupStore:
             F.max("years_ok").alias("has_years"),
         )
 
-    def _aggregate(self, contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("plate").agg(
-            F.max("equip_value").alias("equip_value"), F.max("manuf_year").alias("manuf_year"),
-            F.max("model_year").alias("model_year"),
-        ).withColumn("bucket", plate_bucket("plate", self.buckets))
+    def _log(self) -> DataFrame:
+        """The log from the last time that the store was written whole."""
+        log = self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+        return log.where(F.col("number") >= log.where("whole").agg(F.max("number")).first()[0])
+
+    @staticmethod
+    def _refreshes(log: DataFrame) -> list[T.Row]:
+        """One row for each refresh, of which there are few."""
+        return log.select("number", "refresh", "buckets").distinct().orderBy("number").collect()
+
+    @staticmethod
+    def _files(log: DataFrame) -> DataFrame:
+        """The latest refresh of every workbook, and when the workbook had been modified."""
+        latest = F.max(F.struct("refresh", "modified_at")).alias("_latest")
+        return log.where("file_id IS NOT NULL").groupBy("file_id").agg(latest).select("file_id", "_latest.*")
+
+    def _read(self, what: str, schema: str, refreshes: list[T.Row]) -> DataFrame:
+        folder = f"{self.path}/{what}"
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/refresh={r.refresh}" for r in refreshes))
+
+    def _stored(self, log: DataFrame, refreshes: list[T.Row]) -> DataFrame:
+        """The contributions that count."""
+        return self._read("contributions", CONTRIBUTIONS, refreshes).join(self._files(log).select("file_id", "refresh"), ["file_id", "refresh"], "left_semi")
+
+    def _write(self, files: DataFrame, contributions: DataFrame, lookup: DataFrame, number: int, buckets: int, whole: bool) -> None:
+        refresh, bucket = f"{number:012d}-{uuid.uuid4().hex[:8]}", self._bucket(buckets)
+        for what, rows in (("contributions", contributions.select("file_id", *LOOKUP_COLUMNS)), ("lookup", lookup.select(*LOOKUP_COLUMNS, "gone"))):
+            rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{what}/refresh={refresh}")
+        self._publish(files, number, refresh, buckets, whole)
+
+    def _publish(self, files: DataFrame, number: int, refresh: str, buckets: int, whole: bool) -> None:
+        """Write the log lines of a refresh, with one that names no workbook, in case there are none."""
+        none = self.spark.createDataFrame([(None, None)], "file_id long, modified_at timestamp")
+        lines = files.select("file_id", "modified_at").unionByName(none)
+        place = (F.lit(number).cast("long").alias("number"), F.lit(refresh).alias("refresh"), F.lit(buckets).alias("buckets"), F.lit(whole).alias("whole"))
+        lines.select(*place, "file_id", "modified_at").coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    @staticmethod
+    def _bucket(buckets: int) -> Column:
+        return F.pmod(F.xxhash64("plate"), F.lit(buckets)).cast("int")
+
+    def _write_whole(self, files: DataFrame, contributions: DataFrame, number: int) -> None:
+        buckets = self.buckets or max(FEWEST_BUCKETS, contributions.count() // ROWS_PER_BUCKET)
+        self._write(files, contributions, _best(contributions, "plate").withColumn("gone", F.lit(False)), number, buckets, True)
 
     def build(self, files: DataFrame, conformed: DataFrame) -> None:
         """Store the lookup of ``conformed`` rows of the listed ``files`` (file_id, modified_at)."""
-        files.select("file_id", "modified_at").write.mode("errorifexists").parquet(self.manifest_path)
-        contrib = self.contributions(conformed).withColumn("bucket", plate_bucket("plate", self.buckets))
-        contrib.write.mode("errorifexists").partitionBy("bucket").parquet(self.contributions_path)
-        stored = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contributions_path)
-        self._aggregate(stored).write.mode("errorifexists").partitionBy("bucket").parquet(self.lookup_path)
+        self._write_whole(files, checkpointed(self.contributions(conformed)), 0)
+
+    def lookup(self) -> DataFrame:
+        refreshes = self._refreshes(self._log())
+        rows = self._read("lookup", LOOKUP, refreshes)
+        if len(refreshes) > 1:
+            latest = rows.groupBy("bucket", "plate").agg(F.max("refresh").alias("refresh"))
+            rows = rows.join(latest, ["bucket", "plate", "refresh"], "left_semi")
+        return rows.where("NOT gone").select(*LOOKUP_COLUMNS)
 
     def changed_files(self, files: DataFrame) -> DataFrame:
-        """Files of a listing that are new or changed since the manifest."""
-        known = self.spark.read.parquet(self.manifest_path)
-        return files.select("file_id", "modified_at").join(known, ["file_id", "modified_at"], "left_anti")
+        """Files of a listing that are new or changed since they were taken in."""
+        return files.select("file_id", "modified_at").join(self._files(self._log()), ["file_id", "modified_at"], "left_anti")
 
     def refresh(self, changed: DataFrame, conformed: DataFrame) -> int:
-        """Replace the contributions of ``changed`` files with those of their ``conformed`` rows."""
-        staged_files = f"{self.path}/_staging/files-{uuid.uuid4().hex[:12]}"
-        changed.select("file_id", "modified_at").write.parquet(staged_files)
-        changed = self.spark.read.parquet(staged_files)
+        """Replace what ``changed`` files said by their ``conformed`` rows; returns the number of files."""
+        changed = checkpointed(changed.select("file_id", "modified_at"))
         n = changed.count()
         if n == 0:
             return 0
-        ids = changed.select("file_id")
-        stored = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contributions_path) \
-            .filter(F.col("plate").isNotNull())
-        new = self.contributions(conformed.join(ids, "file_id", "left_semi")) \
-            .withColumn("bucket", plate_bucket("plate", self.buckets))
-        old = stored.join(F.broadcast(ids), "file_id", "left_semi")
-        touched = new.select("bucket").union(old.select("bucket")).distinct()
-        kept = stored.join(F.broadcast(touched), "bucket", "left_semi").join(ids, "file_id", "left_anti")
-        staged = f"{self.path}/_staging/contributions-{uuid.uuid4().hex[:12]}"
-        touched_ids = f"{self.path}/_staging/buckets-{uuid.uuid4().hex[:12]}"
-        touched.write.parquet(touched_ids)
-        touched = self.spark.read.parquet(touched_ids)
-        kept.unionByName(new).write.partitionBy("bucket").parquet(staged)
-        buckets_now = self.spark.read.schema(CONTRIBUTION_SCHEMA).parquet(staged)
-        _overwrite_buckets(self._with_markers(self._aggregate(buckets_now), touched), self.lookup_path)
-        _overwrite_buckets(self._with_markers(buckets_now, touched), self.contributions_path)
-        manifest = self.spark.read.parquet(self.manifest_path).join(ids, "file_id", "left_anti").unionByName(changed)
-        staged_manifest = f"{self.path}/_staging/manifest-{uuid.uuid4().hex[:12]}"
-        manifest.write.parquet(staged_manifest)
-        self.spark.read.parquet(staged_manifest).write.mode("overwrite").parquet(self.manifest_path)
+        log = self._log()
+        refreshes = self._refreshes(log)
+        if len(refreshes) > MOST_REFRESHES:
+            self._write_whole(self._files(log), checkpointed(self._stored(log, refreshes)), refreshes[-1].number + 1)
+            log = self._log()
+            refreshes = self._refreshes(log)
+        ids, buckets = changed.select("file_id"), refreshes[-1].buckets
+        new = checkpointed(self.contributions(conformed.join(ids, "file_id", "left_semi")).withColumn("bucket", self._bucket(buckets)))
+        stored = self._stored(log, refreshes)
+        before = stored.join(ids, "file_id", "left_semi")
+        plates = checkpointed(new.select("bucket", "plate").union(before.select("bucket", "plate")).distinct())
+        touched = [r[0] for r in plates.select("bucket").distinct().collect()]  # no more than there are buckets
+        others = stored.where(F.col("bucket").isin(touched)).join(ids, "file_id", "left_anti").join(plates, ["bucket", "plate"], "left_semi")
+        columns = ["bucket", *LOOKUP_COLUMNS]
+        best = _best(others.select(*columns).unionByName(new.select(*columns)), "bucket", "plate").withColumn("gone", F.lit(False))
+        lookup = plates.join(best, ["bucket", "plate"], "left").withColumn("gone", F.col("gone").isNull())
+        self._write(changed, new, lookup, refreshes[-1].number + 1, buckets, False)
         return n
