@@ -7,17 +7,20 @@ with a smaller id, or further up in the same one.
 Windows are counted by partitioning them like the k-mers of a genome.  Every
 window has a minimiser, the smallest hash of its ``GRAM``-word parts.
 Neighbouring windows mostly share it, so they travel together, as one packed
-string, to the minimiser's bucket, where sorting finds all equal windows.
-Before that, each task keeps only the earliest of equal windows in a slice of
-text, so that a passage which a third of all documents share sends one window
-for each slice.  Minimisers of very many different windows, as next to such a
-passage, are spread over buckets by window instead.  Equal windows still
-meet, so the list of those minimisers, which comes from a sample, changes
-only the balance.  Windows are compared by 64-bit hashes of their words.
+string of words, to the minimiser's bucket.  There sorting finds equal windows,
+which are compared word by word, so that no two different ones count as equal.
+
+Parts that are very frequent in a sample of the texts, like those of a passage
+which a third of all documents share, come last in the choice of the minimiser,
+as their bucket would get too much.  A window of nothing else travels alone.  Equal
+windows meet in any case, so the sample changes only the balance.  Each task keeps
+only the earliest of equal windows in a slice of text.  The others are
+known to be repeats and go past the buckets.
 
 Null, empty and short texts have no windows and lose nothing.  Rows with the
 same id are one document if their texts are equal, and go by text hash
-otherwise.  Rows without an id come after all others.
+otherwise.  Rows without an id come after all others.  A very long text is handled
+in one piece, at about a hundred bytes of memory for each of its own.
 """
 
 from __future__ import annotations
@@ -37,15 +40,19 @@ from fleetcost.llm.common import filled, free_name, stored, text_bytes, text_sli
 WINDOW = 20
 GRAM = 4
 
-# Text bytes whose windows one bucket should hold, and the sample that finds minimisers with too many windows.
-BUCKET_BYTES = 8 << 20
+# Text bytes whose windows one bucket should hold.
+BUCKET_BYTES = 4 << 20
+
+# The sample that finds frequent parts: this share of the rows, but at least so many.
+SAMPLE_SHARE = 0.001
 SAMPLE_ROWS = 20_000
 
 # Text bytes whose windows are hashed at once. Each takes about a hundred bytes of memory.
 SLICE_BYTES = 1 << 20
 
 NO_ID = np.iinfo(np.int64).max
-RUN = np.dtype([("id", "<i8"), ("key", "<i4"), ("start", "<i4"), ("windows", "<i4"), ("repeated", "?")])
+RUN = np.dtype([("id", "<i8"), ("key", "<i4"), ("start", "<i4"), ("windows", "<i4")])
+SPACE = 0x20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -86,49 +93,86 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def word_numbers(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each word, the same for equal words only; ``data`` holds their bytes in a row."""
+    ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return words.dictionary_encode().indices.to_numpy()
+
+
 class Windows:
-    """The windows of the texts in a slice: hash, minimiser, row and first word of each."""
+    """The windows of the texts in a slice: hash, minimiser, row, first word in the text and in the slice."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, frequent: np.ndarray = np.empty(0, np.uint64)):
         data, offsets = text_bytes(texts)
         starts, ends, before = word_spans(data, offsets)
         words = _span_hashes(_BYTE[data], starts, ends)
+        self.sizes = ends - starts
+        self.letters = data[(data != SPACE) & ((data < 0x09) | (data > 0x0D))]
         row = np.repeat(np.arange(len(texts)), np.diff(before))
         n = max(0, len(words) - WINDOW + 1)
-        at = np.flatnonzero(row[:n] == row[WINDOW - 1 :][:n]) if n else np.empty(0, np.int64)
+        self.at = at = np.flatnonzero(row[:n] == row[WINDOW - 1 :][:n]) if n else np.empty(0, np.int64)
         self.row, self.start = row[at], at - before[row[at]]
         self.hash = _span_hashes(words, at, at + WINDOW)
         grams = np.arange(max(0, len(words) - GRAM + 1))
         low = _span_hashes(words, grams, grams + GRAM)
+        self.grams = low[row[grams] == row[grams + GRAM - 1]]
+        last = np.uint64(0xFFFFFFFFFFFFFFFF)
+        low = np.where(np.isin(low, frequent), last, low)
         width, span = 1, WINDOW - GRAM + 1
         while width < span:  # minima over twice as many grams each time
             step = min(width, span - width)
             low = np.minimum(low[:-step], low[step:]) if len(low) > step else low[:0]
             width += step
-        self.minimiser = low[at]
+        self.minimiser = np.where(low[at] == last, self.hash, low[at])
+
+    def spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words, each followed by a space, and where each one starts and the last one ends."""
+        starts = np.concatenate([np.zeros(1, np.int64), np.cumsum(self.sizes + 1)])
+        out = np.full(starts[-1], SPACE, np.uint8)
+        out[np.arange(len(self.letters)) + np.repeat(np.arange(len(self.sizes)), self.sizes)] = self.letters
+        return out.tobytes(), starts
 
 
 def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Minimisers that have over a quarter of a bucket's fair share of the windows in a sample."""
-    rows = docs.count()
-    sample = docs.select("text").sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=7)
+    """Hashes of the word groups that could fill a bucket as minimisers, being in up to 17 windows each time they occur."""
+    share = (WINDOW - GRAM + 1) * buckets
+    sample = docs.select("text").sample(min(1.0, max(SAMPLE_SHARE, SAMPLE_ROWS / max(1, docs.count()))), seed=7)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            found, counts = np.unique(Windows(filled(batch, "text")).minimiser, return_counts=True)
-            many = counts * 8 * buckets > counts.sum()
+            found, counts = np.unique(Windows(filled(batch, "text")).grams, return_counts=True)
+            many = counts * 2 * share > counts.sum()
             found, counts = np.append(found[many], np.uint64(0)), np.append(counts[many], counts.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["minimiser", "windows"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["gram", "times"])
 
-    counts = stored(sample.mapInArrow(run, "minimiser long, windows long").groupBy("minimiser").agg(F.sum("windows").alias("windows")),
+    counts = stored(sample.mapInArrow(run, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")),
                     "substring-sample")
-    total = counts.where("minimiser = 0").agg(F.sum("windows")).first()[0] or 0
-    frequent = counts.where((F.col("windows") * 8 * buckets > total) & (F.col("minimiser") != 0)).select("minimiser")
-    return np.sort(np.array([r[0] for r in frequent.collect()], np.int64).view(np.uint64))  # fewer than 8 for each bucket
+    total = counts.where("gram = 0").agg(F.sum("times")).first()[0] or 0
+    frequent = counts.where((F.col("times") * share > total) & (F.col("gram") != 0)).select("gram")
+    return np.sort(np.array([r[0] for r in frequent.collect()], np.int64).view(np.uint64))  # fewer than 17 for each bucket
+
+
+def _runs(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Windows in a row as runs; ``new`` marks the first window of each."""
+    at = np.flatnonzero(new)
+    runs = np.empty(len(at), RUN)
+    runs["id"], runs["key"], runs["start"], runs["windows"] = ids[at], keys[at], starts[at], np.diff([*at, len(new)])
+    return runs
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any column differs from the row before; true for the first row."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
 def _packed(docs: DataFrame, buckets: int) -> DataFrame:
-    """``bucket`` with packed ``runs`` of neighbouring windows and their ``hashes``, for each slice of text."""
+    """``bucket`` with packed ``runs`` of neighbouring windows and their ``words``, for each slice of text.
+
+    Runs that repeat earlier windows of their slice have no words and a bucket below zero.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,65 +181,72 @@ def _packed(docs: DataFrame, buckets: int) -> DataFrame:
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             order = np.lexsort((keys, ids))
-            ids, keys = ids[order], keys[order]
-            w = Windows(filled(batch.take(pa.array(order)), "text"))
+            w = Windows(filled(batch.take(pa.array(order)), "text"), frequent.value)
             if not len(w.hash):
                 continue
-            by_hash = np.argsort(w.hash, kind="stable")  # equal windows by id, text and position
-            repeated = _repeats(w.hash[by_hash], ids[w.row[by_hash]], keys[w.row[by_hash]], w.start[by_hash], by_hash)
-            spread = np.isin(w.minimiser, frequent.value)
-            bucket = (np.where(spread, w.hash, w.minimiser) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            bucket, row, start, repeated, hashes = bucket[order], w.row[order], w.start[order], repeated[order], w.hash[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(bucket) != 0) | (np.diff(row) != 0) | (np.diff(start) != 1) | (repeated[1:] != repeated[:-1])
-            at = np.flatnonzero(new)
-            runs = np.empty(len(at), RUN)
-            runs["id"], runs["key"], runs["start"] = ids[row[at]], keys[row[at]], start[at]
-            runs["windows"], runs["repeated"] = np.diff([*at, len(order)]), repeated[at]
-            used, first = np.unique(bucket[at], return_index=True)
+            ids, keys = ids[order][w.row], keys[order][w.row]
+            repeated = repeats(w.hash, word_numbers(w.letters, w.sizes), w.at, ids, keys, w.start)
             out = []
-            for b, i, j in zip(used.tolist(), first.tolist(), [*first[1:].tolist(), len(at)]):
-                a, z = at[i], at[j] if j < len(at) else len(order)
-                out.append((b, squeeze(runs[i:j].tobytes()), hashes[a:z][~repeated[a:z]].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["bucket", "runs", "hashes"])
-
-    return docs.mapInArrow(run, "bucket long, runs binary, hashes binary")
-
-
-def _repeats(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, back: np.ndarray) -> np.ndarray:
-    """Which windows, sorted by hash and then by place, equal one at an earlier place; given in the order ``back``."""
-    new = np.ones(len(hashes), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    out = np.empty(len(hashes), bool)
-    out[back] = (ids != ids[first]) | (keys != keys[first]) | (starts != starts[first])
-    return out
+            known = np.flatnonzero(repeated)
+            if len(known):
+                runs = _runs(ids[known], keys[known], w.start[known], _changes(w.row[known], w.at[known] - np.arange(len(known))))
+                out.append((-1 - int(w.hash[0] % np.uint64(buckets)), squeeze(runs.tobytes()), b""))
+            bucket = (w.minimiser % np.uint64(buckets)).astype(np.int64)
+            sent = np.flatnonzero(~repeated)
+            sent = sent[np.argsort(bucket[sent], kind="stable")]
+            new = _changes(bucket[sent], w.row[sent], w.at[sent] - np.arange(len(sent)))
+            runs = _runs(ids[sent], keys[sent], w.start[sent], new)
+            words, starts = w.spaced()
+            first = w.at[sent[new]]
+            strings = [words[i:j] for i, j in zip(starts[first].tolist(), starts[first + runs["windows"] + WINDOW - 1].tolist())]
+            used, first = np.unique(bucket[sent[new]], return_index=True)
+            for b, i, j in zip(used.tolist(), first.tolist(), [*first[1:].tolist(), len(runs)]):
+                out.append((b, squeeze(runs[i:j].tobytes()), squeeze(b"".join(strings[i:j]))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["bucket", "runs", "words"])
+
+    return docs.mapInArrow(run, "bucket long, runs binary, words binary")
+
+
+def repeats(hashes: np.ndarray, numbers: np.ndarray, at: np.ndarray, ids: np.ndarray, keys: np.ndarray,
+            starts: np.ndarray) -> np.ndarray:
+    """Which windows have the words of one at an earlier place.
+
+    Windows come in the order of their places.  Each begins at word ``at`` of ``numbers``; equal hashes only suggest equal words.
+    """
+    order = np.argsort(hashes, kind="stable")
+    new = _changes(hashes[order])
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.flatnonzero(first != np.arange(len(first)))
+    same = np.ones(len(later), bool)
+    for i in range(WINDOW):
+        same &= numbers[at[later] + i] == numbers[at[first[later]] + i]
+    for shared in np.unique(first[later[~same]]):  # different windows with one hash
+        seen: dict[bytes, int] = {}
+        for i in np.flatnonzero(first == shared).tolist():
+            first[i] = seen.setdefault(numbers[at[i] : at[i] + WINDOW].tobytes(), i)
+    return (ids != ids[first]) | (keys != keys[first]) | (starts != starts[first])
 
 
 def _repeated_runs(table: pa.Table) -> pa.Table:
     """The runs of windows in one bucket that repeat an earlier window."""
     unpack = zstandard.ZstdDecompressor().decompress
     runs = np.concatenate([np.frombuffer(unpack(x), RUN) for x in table.column("runs").to_pylist()])
-    hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()])
-    known, sent = runs[runs["repeated"]], runs[~runs["repeated"]]
-    size = sent["windows"].astype(np.int64)
-    run = np.repeat(np.arange(len(sent)), size)
-    start = sent["start"][run] + np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-    order = np.lexsort((start, sent["key"][run], sent["id"][run], hashes))
-    repeated = _repeats(hashes[order], sent["id"][run[order]], sent["key"][run[order]], start[order], order)
-    at = np.flatnonzero(repeated)
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(run[at]) != 0) | (np.diff(at) != 1)
-    first = np.flatnonzero(new)
-    head = at[first]
-    parts = {
-        "id": np.concatenate([known["id"], sent["id"][run[head]]]),
-        "key": np.concatenate([known["key"], sent["key"][run[head]]]),
-        "start": np.concatenate([known["start"], start[head]]).astype(np.int32),
-        "windows": np.concatenate([known["windows"], np.diff([*first, len(at)])]).astype(np.int32),
-    }
-    return pa.table(parts)
+    data = np.frombuffer(b"".join(unpack(x) for x in table.column("words").to_pylist() if x), np.uint8)
+    if len(data):
+        gaps = np.flatnonzero(data == SPACE)
+        numbers = word_numbers(data[data != SPACE], np.diff(gaps, prepend=-1) - 1)
+        size = runs["windows"].astype(np.int64)
+        word = np.cumsum(size + WINDOW - 1) - size - WINDOW + 1
+        order = np.lexsort((runs["start"], runs["key"], runs["id"]))
+        runs, size, word = runs[order], size[order], word[order]
+        run = np.repeat(np.arange(len(runs)), size)
+        nth = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+        at, ids, keys, starts = word[run] + nth, runs["id"][run], runs["key"][run], runs["start"][run] + nth
+        hashes = _span_hashes(mixed(numbers.astype(np.uint64) + np.uint64(1)), at, at + WINDOW)
+        found = np.flatnonzero(repeats(hashes, numbers, at, ids, keys, starts))
+        runs = _runs(ids[found], keys[found], starts[found], _changes(run[found], found - np.arange(len(found))))
+    return pa.table({name: np.ascontiguousarray(runs[name]) for name in RUN.names})
 
 
 def _without(text: str, runs: list[dict] | None) -> tuple[list[bytes], int]:

@@ -84,6 +84,14 @@ def test_repeated_passages_are_cut_once(docs, texts, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_windows_with_equal_hashes_are_told_apart_by_their_words():
+    width = substring_dedup.WINDOW
+    numbers = np.array([*range(width), *range(1, width + 1), *range(width), *range(1, width + 1), *range(2, width + 2)])
+    at, ids, zeros = np.arange(5) * width, np.arange(5), np.zeros(5, int)
+    found = substring_dedup.repeats(np.full(5, 7, np.uint64), numbers, at, ids, zeros, zeros)
+    assert found.tolist() == [False, False, True, True, False]
+
+
 def test_text_counts_and_adaptive_limits(spark, docs, texts, nothing):
     def plain(t):
         words, lines = WORDS.findall(t), [x for x in t.split("\n") if WORDS.search(x)]
