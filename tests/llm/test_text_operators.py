@@ -67,6 +67,21 @@ def test_encoding_equals_the_regular_expression(docs, texts, nothing):
     assert byte_bpe.encode_documents(nothing, vocabulary_file()).count() == 0
 
 
+def test_encoding_after_the_cache_was_full(monkeypatch):
+    """With more slices than are remembered, and letters that only some versions of Unicode know."""
+    monkeypatch.setattr(byte_bpe, "CACHE_SIZE", 5)
+    with open(vocabulary_file(), "rb") as f:
+        content = f.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = [f"word{i} and\0break {i}" for i in range(40)] + ["a" + chr(i) + "a" for i in (*range(0x10EC0, 0x10EF0), *range(0x16EA0, 0x16EC0))]
+    coder = byte_bpe.ByteBPE(content)
+    for _ in range(2):
+        ids, offsets, ends = coder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain.encode_ordinary(t) for t in texts]
+        assert coder.decode(ids, offsets, ends) == [t.encode() for t in texts]
+
+
 def test_repeated_passages_are_cut_once(docs, texts, nothing):
     first, width = {}, substring_dedup.WINDOW
     split = [(10**9 if i is None else i, WORDS.findall(t or "")) for i, t in texts]
