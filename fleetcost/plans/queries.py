@@ -539,9 +539,10 @@ def ledger_month_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
     month = F.coalesce(recovered_month("month_date", "month_label")["month"], "month_label")
     lookup, path = checkpointed(fleet.lookup), new_work_dir(spark, "corrected-facts")
-    corrected = cleaning.clean_ledger(fleet.raw_ledger.withColumn("month_label", month))
+    lines = checkpointed(cleaning.clean_ledger(fleet.raw_ledger, recovered=month))
+    corrected = lines.withColumn("month", F.col("recovered"))
     enrichment.build_facts(corrected, lookup, fleet.as_of_year).write.parquet(path)
-    standing = enrichment.build_facts(fleet.clean, lookup, fleet.as_of_year)
+    standing = enrichment.build_facts(lines, lookup, fleet.as_of_year)
     return corrections.facts_changes(standing, spark.read.parquet(path), ["month", "plate"])
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from fleetcost.operators import corrections, enrichment, tariffs
+from fleetcost.operators import cleaning, corrections, enrichment, tariffs
 from fleetcost.plans import queries
 
 
@@ -69,3 +69,12 @@ def test_every_report_is_written(spark, small_tables):
         expected = getattr(queries, name)(spark, small_tables)
         assert written[name].n_rows == expected.count() > 0
     assert spark.read.parquet(written["age_kpis"].path).agg(F.max("plates_with_age")).first()[0] > 0
+
+
+def test_cleaning_keeps_a_second_month_beside_the_label(spark):
+    rows = [(1, "Maio/2025", "2025-03-31"), (2, None, "2025-12-01"), (1, "Maio/2025", "2025-03-31")]
+    raw = spark.createDataFrame([(i, label, date, *[None] * 12) for i, label, date in rows], (
+        "row_seq long, month_label string, month_date string, file_id long, loaded_at timestamp, plate string, equip_value string, equip_type string, "
+        "brand string, model string, manuf_year string, model_year string, entry_type string, amount string, fund string"))
+    lines = cleaning.clean_ledger(raw, dated=F.substring("month_date", 1, 7))
+    assert sorted(lines.select("row_seq", "month", "dated").collect()) == [(1, "Maio/2025", "2025-03"), (2, None, "2025-12")]
