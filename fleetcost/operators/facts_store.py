@@ -29,6 +29,8 @@ from fleetcost.session import checkpointed
 ROWS_PER_BUCKET = 1_000_000
 FEWEST_BUCKETS = 8
 MOST_GENERATIONS = 20
+# Tasks that share the lines of one bucket, in which one plate can have most lines.
+TASKS_PER_BUCKET = 8
 
 _MONEY = "decimal(38,6)"
 _PLACE = "generation string, bucket int"
@@ -55,26 +57,35 @@ class FactsStore:
         folder = f"{self.path}/{what}"
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/generation={g.generation}" for g in generations))
 
-    def _write(self, lines: DataFrame, plates: DataFrame, number: int, buckets: int, whole: bool) -> None:
-        """Add a generation with ``lines`` and the facts of the lines in ``plates``."""
+    def _write(self, lines: DataFrame, plates: DataFrame | None, number: int, buckets: int, whole: bool) -> None:
+        """Add a generation with ``lines``, copies left out, and the facts of the lines in ``plates``, or else of those written.
+
+        Copies have the same plate and so meet in their bucket, where they are dropped by the shuffle that writing needs.
+        """
         generation, bucket = f"{number:012d}-{uuid.uuid4().hex[:8]}", F.pmod(F.xxhash64("plate"), F.lit(buckets)).cast("int")
+        shared = lines.withColumns({"bucket": bucket, "task": F.pmod("row_seq", F.lit(TASKS_PER_BUCKET))}).repartition("bucket", "task")
+        self._save("lines", shared.distinct().drop("task"), generation)
+        if plates is None:
+            folder = f"{self.path}/lines"
+            plates = self.spark.read.schema(LINES).option("basePath", folder).parquet(f"{folder}/generation={generation}").drop("generation", "bucket")
         facts = enrichment.build_facts(plates, self.lookup, self.as_of_year)
-        for what, rows in (("lines", lines), ("facts", facts)):
-            rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{what}/generation={generation}")
+        self._save("facts", facts.withColumn("bucket", bucket).repartition("bucket"), generation)
         self._publish(number, generation, buckets, whole)
 
+    def _save(self, what: str, rows: DataFrame, generation: str) -> None:
+        rows.write.partitionBy("bucket").parquet(f"{self.path}/{what}/generation={generation}")
+
     def _publish(self, number: int, generation: str, buckets: int, whole: bool) -> None:
         self.spark.createDataFrame([(number, generation, buckets, whole)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def build(self, raw: DataFrame) -> None:
         """Store ``raw`` ledger lines and their facts from scratch."""
-        clean = checkpointed(cleaning.clean_ledger(raw))
-        self._write(clean, clean, 0, max(FEWEST_BUCKETS, clean.count() // ROWS_PER_BUCKET), True)
+        self._write(cleaning.clean_ledger(raw, dedupe=False), None, 0, max(FEWEST_BUCKETS, raw.count() // ROWS_PER_BUCKET), True)
 
     def create(self) -> None:
         """Start an empty store, for facts fed only by merges (a stream, say)."""
         clean = self.spark.createDataFrame([], LINES).drop("generation", "bucket")
-        self._write(clean, clean, 0, FEWEST_BUCKETS, True)
+        self._write(clean, None, 0, FEWEST_BUCKETS, True)
 
     def lines(self) -> DataFrame:
         return self._read("lines", LINES, self._generations()).select(*cleaning.CLEAN_COLUMNS)
@@ -108,4 +119,4 @@ class FactsStore:
 
     def _compact(self, generations: list[T.Row]) -> None:
         lines = self.lines()
-        self._write(lines, lines, generations[-1].number + 1, max(FEWEST_BUCKETS, lines.count() // ROWS_PER_BUCKET), True)
+        self._write(lines, None, generations[-1].number + 1, max(FEWEST_BUCKETS, lines.count() // ROWS_PER_BUCKET), True)

@@ -66,3 +66,14 @@ def test_a_store_fed_by_merges_only(spark, ledger, tmp_path):
     for part in (0, 1):
         store.merge(raw.where(F.col("row_seq") % 2 == part))
     assert contents(store.facts()) == contents(build_facts(clean_ledger(raw), lookup))
+
+
+def test_building_drops_copies_as_it_writes(spark, ledger, tmp_path, monkeypatch):
+    """One plate has all lines, a third of them sent twice; no other copy of the lines is stored."""
+    raw, lookup = ledger
+    one = raw.withColumn("plate", F.lit("ABC1D23"))
+    store = facts_store.FactsStore(spark, str(tmp_path), lookup)
+    monkeypatch.setattr(facts_store, "checkpointed", None)
+    store.build(one.unionByName(one.where("row_seq % 3 = 0")))
+    assert store.lines().count() == one.select("row_seq").distinct().count()
+    assert contents(store.facts()) == contents(build_facts(clean_ledger(one), lookup))
