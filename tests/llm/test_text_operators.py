@@ -7,8 +7,10 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -107,6 +109,18 @@ def test_windows_with_equal_hashes_are_told_apart_by_their_words():
     assert found.tolist() == [False, False, True, True, False]
 
 
+def test_hashing_windows_takes_little_memory_and_keeps_none():
+    numbers = np.random.default_rng(5).integers(0, 20_000, 150_000)
+    text = pa.array([" ".join(map("w{:05}".format, numbers.tolist()))])
+    tracemalloc.start()
+    try:
+        assert len(substring_dedup.Windows(text).hash) == len(numbers) - substring_dedup.WINDOW + 1
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < text.nbytes and peak < 30 * text.nbytes
+
+
 def test_text_counts_and_adaptive_limits(spark, docs, texts, nothing):
     def plain(t):
         words, lines = WORDS.findall(t), [x for x in t.split("\n") if WORDS.search(x)]
