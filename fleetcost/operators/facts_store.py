@@ -57,20 +57,26 @@ class FactsStore:
         folder = f"{self.path}/{what}"
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/generation={g.generation}" for g in generations))
 
-    def _write(self, lines: DataFrame, plates: DataFrame | None, number: int, buckets: int, whole: bool) -> None:
-        """Add a generation with ``lines``, copies left out, and the facts of the lines in ``plates``, or else of those written.
+    def _write(self, lines: DataFrame, number: int, buckets: int, whole: bool, earlier: DataFrame | None = None) -> int:
+        """Add a generation with ``lines``, copies left out, and the facts of their plates, for which ``earlier`` lines count too.
 
-        Copies have the same plate and so meet in their bucket, where they are dropped by the shuffle that writing needs.
+        Returns the number of lines; without any, only a ``whole`` generation counts.  Copies have the same plate and
+        month and so meet in their bucket, where they are dropped by the shuffle that writing needs.  Lines of one fact lie
+        in one file, so that they are summed up before they are shuffled again.
         """
         generation, bucket = f"{number:012d}-{uuid.uuid4().hex[:8]}", F.pmod(F.xxhash64("plate"), F.lit(buckets)).cast("int")
-        shared = lines.withColumns({"bucket": bucket, "task": F.pmod("row_seq", F.lit(TASKS_PER_BUCKET))}).repartition("bucket", "task")
+        shared = lines.withColumns({"bucket": bucket, "task": F.pmod(F.xxhash64("month"), F.lit(TASKS_PER_BUCKET))}).repartition("bucket", "task")
         self._save("lines", shared.distinct().drop("task"), generation)
-        if plates is None:
-            folder = f"{self.path}/lines"
-            plates = self.spark.read.schema(LINES).option("basePath", folder).parquet(f"{folder}/generation={generation}").drop("generation", "bucket")
-        facts = enrichment.build_facts(plates, self.lookup, self.as_of_year)
-        self._save("facts", facts.withColumn("bucket", bucket).repartition("bucket"), generation)
-        self._publish(number, generation, buckets, whole)
+        folder = f"{self.path}/lines"
+        written = self.spark.read.schema(LINES).option("basePath", folder).parquet(f"{folder}/generation={generation}").select(*cleaning.CLEAN_COLUMNS)
+        n_lines = written.count()
+        if n_lines or whole:
+            facts = enrichment.build_facts(written if earlier is None else earlier.unionByName(written), self.lookup, self.as_of_year)
+            if earlier is not None:
+                facts = facts.join(checkpointed(written.select("plate").distinct()), "plate", "left_semi")
+            self._save("facts", facts.withColumn("bucket", bucket).repartition("bucket"), generation)
+            self._publish(number, generation, buckets, whole)
+        return n_lines
 
     def _save(self, what: str, rows: DataFrame, generation: str) -> None:
         rows.write.partitionBy("bucket").parquet(f"{self.path}/{what}/generation={generation}")
@@ -80,12 +86,12 @@ class FactsStore:
 
     def build(self, raw: DataFrame) -> None:
         """Store ``raw`` ledger lines and their facts from scratch."""
-        self._write(cleaning.clean_ledger(raw, dedupe=False), None, 0, max(FEWEST_BUCKETS, raw.count() // ROWS_PER_BUCKET), True)
+        self._write(cleaning.clean_ledger(raw, dedupe=False), 0, max(FEWEST_BUCKETS, raw.count() // ROWS_PER_BUCKET), True)
 
     def create(self) -> None:
         """Start an empty store, for facts fed only by merges (a stream, say)."""
         clean = self.spark.createDataFrame([], LINES).drop("generation", "bucket")
-        self._write(clean, None, 0, FEWEST_BUCKETS, True)
+        self._write(clean, 0, FEWEST_BUCKETS, True)
 
     def lines(self) -> DataFrame:
         return self._read("lines", LINES, self._generations()).select(*cleaning.CLEAN_COLUMNS)
@@ -106,17 +112,13 @@ class FactsStore:
             generations = self._generations()
         buckets = generations[-1].buckets
         bucket: Column = F.pmod(F.xxhash64("plate"), F.lit(buckets)).cast("int")
-        incoming = checkpointed(cleaning.clean_ledger(raw).withColumn("bucket", bucket))
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # no more than there are buckets
-        stored = self._read("lines", LINES, generations).where(F.col("bucket").isin(touched)).drop("generation")
-        fresh = checkpointed(incoming.join(stored.select("bucket", "row_seq"), ["bucket", "row_seq"], "left_anti").select(*incoming.columns))
-        n_new = fresh.count()
-        if n_new:
-            plates = fresh.select("bucket", "plate").distinct()
-            lines = stored.join(plates, ["bucket", "plate"], "left_semi").unionByName(fresh).drop("bucket")
-            self._write(fresh.drop("bucket"), lines, generations[-1].number + 1, buckets, False)
-        return n_new
+        incoming = cleaning.clean_ledger(raw, dedupe=False)
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]  # no more than there are buckets
+        stored = self._read("lines", LINES, generations).where(F.col("bucket").isin(touched)).select(*cleaning.CLEAN_COLUMNS)
+        # Only numbers of lines are compared; those sent again are few, so that whole lines needn't be shuffled to leave them out.
+        again = checkpointed(stored.select("row_seq").join(incoming.select("row_seq"), "row_seq", "left_semi"))
+        return self._write(incoming.join(again, "row_seq", "left_anti"), generations[-1].number + 1, buckets, False, stored)
 
     def _compact(self, generations: list[T.Row]) -> None:
         lines = self.lines()
-        self._write(lines, None, generations[-1].number + 1, max(FEWEST_BUCKETS, lines.count() // ROWS_PER_BUCKET), True)
+        self._write(lines, generations[-1].number + 1, max(FEWEST_BUCKETS, lines.count() // ROWS_PER_BUCKET), True)

@@ -77,3 +77,17 @@ def test_building_drops_copies_as_it_writes(spark, ledger, tmp_path, monkeypatch
     store.build(one.unionByName(one.where("row_seq % 3 = 0")))
     assert store.lines().count() == one.select("row_seq").distinct().count()
     assert contents(store.facts()) == contents(build_facts(clean_ledger(one), lookup))
+
+
+def test_merging_stores_no_second_copy_of_lines(spark, ledger, tmp_path, monkeypatch):
+    """Besides the store itself, only numbers of known lines and plates are written, and each fact's lines lie in one file."""
+    raw, lookup = ledger
+    store = facts_store.FactsStore(spark, str(tmp_path), lookup)
+    store.create()
+    kept, checkpointed = [], facts_store.checkpointed
+    monkeypatch.setattr(facts_store, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    assert store.merge(raw) == raw.select("row_seq").distinct().count()
+    assert kept == [["row_seq"], ["plate"]]
+    lines = store._read("lines", facts_store.LINES, store._generations())
+    facts = lines.select("plate", "month").distinct().count()
+    assert lines.select("plate", "month", F.input_file_name()).distinct().count() == facts
