@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.months import recovered_month
 from fleetcost.functions.text import MONEY
 from fleetcost.operators.outliers import exact_quantiles
+from fleetcost.session import checkpointed
 
 # A value this many times above or below the plate's median is taken for a typing error.
 TYPO_FACTOR = 5
@@ -65,10 +66,13 @@ def without_value_typos(clean: DataFrame, is_plate: Column) -> DataFrame:
     middle = exact_quantiles(valued, ["plate"], "equip_value", (0.5,))
     # Twice the median is a whole number of the smallest money unit, so that limits compare exactly.
     middle = middle.select(F.col("plate").alias("_plate"), F.round(2 * F.col("q0"), 6).cast(MONEY).alias("_twice"))
-    value, twice = F.col("equip_value"), F.col("_twice")
-    wrong = (value > 0) & ((2 * value >= TYPO_FACTOR * twice) | (2 * TYPO_FACTOR * value <= twice))
-    return clean.join(middle, F.col("plate") == F.col("_plate"), "left").withColumn(
-        "equip_value", F.when(F.coalesce(wrong, F.lit(False)), F.lit(0).cast(MONEY)).otherwise(value)).drop("_plate", "_twice")
+    value, twice = F.col("_value"), F.col("_twice")
+    values = valued.select(F.col("plate").alias("_of"), F.col("equip_value").alias("_value")).distinct()
+    wrong = values.join(middle, F.col("_of") == F.col("_plate")).where(
+        (2 * value >= TYPO_FACTOR * twice) | (2 * TYPO_FACTOR * value <= twice)).select("_of", "_value")
+    # Mistyped values are few, so lines mostly meet them where they are, and no task gets all lines of a plate.
+    return clean.join(checkpointed(wrong), (F.col("plate") == F.col("_of")) & (F.col("equip_value") == value), "left").withColumn(
+        "equip_value", F.when(value.isNotNull(), F.lit(0).cast(MONEY)).otherwise(F.col("equip_value"))).drop("_of", "_value")
 
 
 def facts_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.operators import cleaning, corrections, enrichment, tariffs
 from fleetcost.plans import queries
+from fleetcost.plans.fleet import Fleet
 
 
 def test_months_come_from_the_date_or_a_loose_label(spark):
@@ -42,6 +43,13 @@ def test_mistyped_values_are_cleared(spark):
         (p, 0 if p == "P1" and v in (500, 20) else v) for p, v in rows)
 
 
+def test_tasks_that_drop_copies_stay_small(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    clean = Fleet(spark, small_tables).clean
+    largest = clean.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+    assert largest < 200 < clean.count() / 8
+
+
 def test_two_tier_design_edges(spark):
     def design(*rows):
         df = spark.createDataFrame([(Decimal(v), Decimal(p)) for v, p in rows], "equip_value decimal(38,6), current_payment decimal(38,6)")
