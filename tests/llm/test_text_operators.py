@@ -101,6 +101,18 @@ def test_repeated_passages_are_cut_once(docs, texts, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_only_passages_that_other_documents_may_have_are_shuffled(spark, monkeypatch):
+    rnd, sent, packed = random.Random(3), [], substring_dedup._packed
+    made_up = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    passage = made_up(30)
+    rows = [(i, made_up(300) + (f" {passage} " if i in (5, 30) else " ") + made_up(300)) for i in range(40)]
+    monkeypatch.setattr(substring_dedup, "_packed", lambda *args: sent.append(packed(*args)) or sent[-1])
+    cut = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.text for r in cut.collect()} == {**dict(rows), 30: rows[30][1].replace(f"{passage} ", "")}
+    words = sent[0].agg(F.sum(F.octet_length("words"))).first()[0]
+    assert 0 < words < 0.05 * sum(len(t) for _, t in rows)
+
+
 def test_windows_with_equal_hashes_are_told_apart_by_their_words():
     width = substring_dedup.WINDOW
     numbers = np.array([*range(width), *range(1, width + 1), *range(width), *range(1, width + 1), *range(2, width + 2)])
